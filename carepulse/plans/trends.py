@@ -106,7 +106,7 @@ ADMISSION_TRENDS_SQL = admission_trends_sql("2026-04-01", "2026-06-30")
 
 
 # ---------------------------------------------------------------- department_comparison
-def department_rows(t: Tables, branch_ids, start: dt.date, end: dt.date) -> DataFrame:
+def department_rows(t: Tables, branch_ids, start: dt.date, end: dt.date, with_procedures: bool = True) -> DataFrame:
     """Per department: counted admissions, mean stay of the discharged ones, procedures, emergencies."""
     counted = filtered_admissions(t, branch_ids, None, start, end)
     per_dept = admissions_with_discharge(counted, t.discharges).groupBy("department_id").agg(
@@ -123,7 +123,8 @@ def department_rows(t: Tables, branch_ids, start: dt.date, end: dt.date) -> Data
     departments = t.departments.select(
         "department_id", F.col("code").alias("department_code"), F.col("name").alias("department_name"), "branch_id"
     ).join(t.hospital_branches.select("branch_id", F.col("name").alias("branch_name")), "branch_id")
-    return departments.join(per_dept, "department_id", "left").join(procedures, "department_id", "left")
+    rows = departments.join(per_dept, "department_id", "left")
+    return rows.join(procedures, "department_id", "left") if with_procedures else rows
 
 
 def department_comparison(
@@ -159,18 +160,20 @@ DEPARTMENT_COMPARISON_SQL = department_comparison_sql("2025-06-30", "2026-06-30"
 
 
 # ---------------------------------------------------------------- branch_comparison
-def branch_rows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+def branch_rows(t: Tables, start: dt.date, end: dt.date, with_readmissions: bool = True, with_census: bool = True) -> DataFrame:
     """Per branch: counted admissions, mean stay, billed cost, readmissions and mean census occupancy.
 
     Discharges, readmission flags and bill totals are all keyed by admission_id, so their joins with the
     counted admissions share one hash partitioning before the per-branch aggregate.
     """
-    counted = filtered_admissions(t, None, None, start, end)
-    flags = readmission_pairs(t).select(F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm"))
+    counted = admissions_with_discharge(filtered_admissions(t, None, None, start, end), t.discharges)
+    if with_readmissions:
+        flags = readmission_pairs(t).select(F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm"))
+        counted = counted.join(flags, "admission_id", "left")
+    else:
+        counted = counted.withColumn("readm", F.lit(None).cast("int"))
     per_branch = (
-        admissions_with_discharge(counted, t.discharges)
-        .join(flags, "admission_id", "left")
-        .join(bills_per_admission(t), "admission_id", "left")
+        counted.join(bills_per_admission(t), "admission_id", "left")
         .groupBy("branch_id")
         .agg(
             F.count("*").alias("admissions"),
@@ -180,10 +183,13 @@ def branch_rows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
             F.count("readm").alias("readmitted"),
         )
     )
+    branches = t.hospital_branches.select("branch_id", F.col("name").alias("branch_name"), "city")
+    rows = branches.join(per_branch, "branch_id", "left")
+    if not with_census:
+        return rows
     census = where_date_between(census_with_branch_pct(t), "record_date", start, end)
     occupancy = census.groupBy("branch_id").agg(F.avg("bed_pct").alias("occ"))
-    branches = t.hospital_branches.select("branch_id", F.col("name").alias("branch_name"), "city")
-    return branches.join(per_branch, "branch_id", "left").join(occupancy, "branch_id", "left")
+    return rows.join(occupancy, "branch_id", "left")
 
 
 def branch_comparison(spark: SparkSession, source, date_from=None, date_to=None, as_of=AS_OF) -> DataFrame:
