@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import whole_days_between
 from carepulse.operators.asof import next_admission_within
 from carepulse.operators.components import connected_components
+from carepulse.operators.sampling import seeded_sample
 from carepulse.operators.stays import stays as stays_of
 from carepulse.plans.sql_parts import READMISSIONS_CTE
+from carepulse.session import checkpoint_root
 from carepulse.sources.tables import Tables, tables_of
 
 READMISSION_COLUMNS = ("previous_admission_id", "new_admission_id", "patient_id", "days_since_discharge")
@@ -73,15 +75,8 @@ def readmission_chains(spark: SparkSession, source) -> DataFrame:
 def readmission_audit_sample(spark: SparkSession, source, sample_size: int = 500, seed: int = 42) -> DataFrame:
     """A uniform sample of exactly min(sample_size, pairs) readmission pairs, repeatable for a seed.
 
-    Every pair gets a seeded hash of its key as a random priority and the lowest priorities are kept, so
-    each subset of that size is equally likely and the same seed gives the same rows. The top-k runs as a
-    per-partition top-k followed by one merge of ``sample_size`` rows per partition.
+    The pairs are checkpointed once (the sampler reads them twice) and sampled by seeded hash priority.
     """
     pairs = readmission_pairs(tables_of(spark, source))
-    priority = F.xxhash64(F.lit(int(seed)), F.col("previous_admission_id"))
-    return (
-        pairs.withColumn("_priority", priority)
-        .orderBy("_priority", "previous_admission_id")
-        .limit(int(sample_size))
-        .drop("_priority")
-    )
+    checkpoint_root(spark)
+    return seeded_sample(pairs.checkpoint(), ["previous_admission_id"], int(sample_size), int(seed))
