@@ -1,12 +1,17 @@
 """Data-quality report of the constraints the source schema declares.
 
-Every rule is a count over one table (or an anti join against its parent). Each rule becomes one
-global aggregate row and the rows are unioned, so the report is a handful of narrow scans with
-map-side combined counts; parents are joined on their key columns only.
+Per table there are two plans. Duplicates: rows are grouped by all columns (map-side combined, so
+verbatim copies collapse before the shuffle), then by the key column, then summed into one row; a hot
+key is spread over many tasks by the first grouping and combined map-side by the second. References
+and ranges: one scan of the table left-joins the distinct key set of every parent it references (the
+planner broadcasts small parents and shuffles large ones) and counts misses and out-of-range values in
+one aggregate. Each table therefore scans once per plan, however many rules it has.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,39 +36,59 @@ REFERENCES = (
 )
 
 
-def _rule(table: str, rule: str, violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations"))
+def _rows(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
+    """One (table_name, rule, violations) row per rule from a one-row frame of counts named by rule."""
+    entries = [F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations")) for r in rules]
+    return counts.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(table).alias("table_name"), "e.rule", "e.violations"
+    )
+
+
+def duplicate_rules(name: str, table: DataFrame) -> DataFrame:
+    """duplicate_key = rows - distinct key values; duplicate_row = rows - distinct whole rows."""
+    key = KEYS[name]
+    copies = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    per_key = copies.groupBy(key).agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
+    totals = per_key.agg(
+        (F.sum("rows") - F.count(key)).alias("duplicate_key"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("duplicate_row"),
+    )
+    return _rows(name, totals, ["duplicate_key", "duplicate_row"])
+
+
+def reference_rules(name: str, t: Tables) -> DataFrame | None:
+    """Orphan references, hour range and repeated admissions of one table, from one scan."""
+    refs = [(c, p, pk) for child, c, p, pk in REFERENCES if child == name]
+    if not refs and name not in ("discharges", "resource_allocation"):
+        return None
+    table = t.table(name)
+    counts = {}
+    for column, parent, parent_key in refs:
+        found = f"_found_{column}"
+        keys = t.table(parent).select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
+        table = table.join(keys.withColumn(found, F.lit(True)), column, "left")
+        counts[f"orphan_{column}"] = F.count_if(F.col(column).isNotNull() & F.col(found).isNull())
+    if name == "resource_allocation":
+        counts["hour_range"] = F.count_if(~F.col("record_hour").between(0, 23))
+    if name == "discharges":
+        counts["duplicate_admission"] = F.count("*") - F.count_distinct("admission_id")
+    summary = table.agg(*[c.alias(r) for r, c in counts.items()])
+    return _rows(name, summary, list(counts))
 
 
 def integrity_rules(t: Tables) -> list[DataFrame]:
     rules = []
     for name in FEEDS:
-        table = t.table(name)
-        key = KEYS[name]
-        rules.append(_rule(name, "duplicate_key", table.agg((F.count("*") - F.count_distinct(key)).alias("v"))))
-        # Rows repeated verbatim: every group of identical rows contributes (copies - 1).
-        repeats = table.groupBy(*table.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-        rules.append(_rule(name, "duplicate_row", repeats))
-    discharges = t.discharges
-    rules.append(
-        _rule("discharges", "duplicate_admission", discharges.agg((F.count("*") - F.count_distinct("admission_id")).alias("v")))
-    )
-    for child, column, parent, parent_key in REFERENCES:
-        keys = t.table(parent).select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
-        orphans = t.table(child).select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        rules.append(_rule(child, f"orphan_{column}", orphans.agg(F.count("*").alias("v"))))
-    hours = t.resource_allocation.agg(F.count_if(~F.col("record_hour").between(0, 23)).alias("v"))
-    rules.append(_rule("resource_allocation", "hour_range", hours))
+        rules.append(duplicate_rules(name, t.table(name)))
+        refs = reference_rules(name, t)
+        if refs is not None:
+            rules.append(refs)
     return rules
 
 
 def integrity_report(spark: SparkSession, source) -> DataFrame:
     """One row per (table, rule) with its violation count, zero included."""
-    rules = integrity_rules(tables_of(spark, source))
-    report = rules[0]
-    for rule in rules[1:]:
-        report = report.unionByName(rule)
-    return report
+    return reduce(DataFrame.unionByName, integrity_rules(tables_of(spark, source)))
 
 
 def integrity_report_sql() -> str:

@@ -17,10 +17,24 @@ from carepulse.sources.tables import Tables, tables_of
 READMISSION_COLUMNS = ("previous_admission_id", "new_admission_id", "patient_id", "days_since_discharge")
 
 
-def readmission_pairs(t: Tables, max_days: int = 30) -> DataFrame:
-    """Each stay whose next admission of the same patient follows within 1..max_days whole days."""
+def readmission_pairs(t: Tables, max_days: int = 30, stays: DataFrame | None = None) -> DataFrame:
+    """Each stay whose next admission of the same patient follows within 1..max_days whole days.
+
+    With ``stays`` (admission_id, patient_id, discharge_at of some stays, e.g. those of a reporting
+    window) only those stays are paired, and only admissions that can follow one of them enter the
+    as-of window: strictly after the earliest discharge and less than the horizon after the latest.
+    The two bounds are scalar subqueries, so the filter runs before any shuffle.
+    """
     admissions = t.admissions.select("admission_id", "patient_id", "admission_at")
-    stays = stays_of(t.admissions, t.discharges, with_los=False).select("admission_id", "patient_id", "discharge_at")
+    if stays is None:
+        stays = stays_of(t.admissions, t.discharges, with_los=False)
+    else:
+        bounds = stays.agg(F.min("discharge_at").alias("lo"), F.max("discharge_at").alias("hi"))
+        first, last = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+        admissions = admissions.filter(
+            (F.col("admission_at") > first) & (F.col("admission_at") < last + F.make_dt_interval(F.lit(max_days + 1)))
+        )
+    stays = stays.select("admission_id", "patient_id", "discharge_at")
     nearest = next_admission_within(admissions, stays, horizon_days=max_days + 1)
     days = whole_days_between("discharge_at", "next_admission_at").cast("int")
     return nearest.select(

@@ -36,9 +36,12 @@ def filtered_admissions(t: Tables, branch_ids=None, department_ids=None, date_fr
 
 def kpi_row(t: Tables, branch_ids=None, department_ids=None, date_from=None, date_to=None) -> DataFrame:
     admissions = filtered_admissions(t, branch_ids, department_ids, date_from, date_to)
-    flags = readmission_pairs(t).select(F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm"))
+    window_stays = stays_of(admissions, t.discharges)
+    flags = readmission_pairs(t, stays=window_stays).select(
+        F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
+    )
     stays = (
-        stays_of(admissions, t.discharges)
+        window_stays
         .join(flags, "admission_id", "left")
         .select(
             F.lit("stay").alias("kind"), "los_days", "outcome_code", "admission_type",

@@ -168,7 +168,10 @@ def branch_rows(t: Tables, start: dt.date, end: dt.date, with_readmissions: bool
     """
     counted = admissions_with_discharge(filtered_admissions(t, None, None, start, end), t.discharges)
     if with_readmissions:
-        flags = readmission_pairs(t).select(F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm"))
+        window_stays = counted.filter(F.col("discharge_id").isNotNull())
+        flags = readmission_pairs(t, stays=window_stays).select(
+            F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
+        )
         counted = counted.join(flags, "admission_id", "left")
     else:
         counted = counted.withColumn("readm", F.lit(None).cast("int"))
