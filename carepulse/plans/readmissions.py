@@ -66,7 +66,7 @@ def readmission_chains(spark: SparkSession, source) -> DataFrame:
     admissions = t.admissions.select(F.col("admission_id").alias("vertex"), "patient_id", "admission_at")
     members = members.join(admissions, "vertex")
     first_key = F.struct("admission_at", F.col("vertex"))
-    last_key = F.struct("admission_at", (-F.col("vertex")).alias("neg"))
+    last_key = F.struct("admission_at", F.col("vertex"))
     chains = members.groupBy("component").agg(
         F.first("patient_id").alias("patient_id"),
         F.min_by("vertex", first_key).alias("first_admission_id"),

@@ -89,3 +89,35 @@ def test_audit_sample_is_repeatable_and_exact(spark, sf_dir):
     assert len(first) == 50 and sorted(first) == sorted(again) and sorted(first) != sorted(other)
     everything = readmissions.readmission_audit_sample(spark, sf_dir, sample_size=10**9).count()
     assert everything == readmissions.derive_readmissions(spark, sf_dir).count()
+
+
+def test_readmission_chains_equal_union_find(spark, odd_dir):
+    pairs = readmissions.derive_readmissions(spark, odd_dir).collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for p in pairs:
+        a, b = find(p.previous_admission_id), find(p.new_admission_id)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for v in list(parent):
+        groups.setdefault(find(v), set()).add(v)
+    links = {}
+    for p in pairs:
+        links[find(p.previous_admission_id)] = links.get(find(p.previous_admission_id), 0) + 1
+    admitted = {r.admission_id: r.admission_at for r in spark.read.parquet(f"{odd_dir}/admissions.parquet").collect()}
+    want = set()
+    for root, members in groups.items():
+        first = min(members, key=lambda m: (admitted[m], m))
+        last = max(members, key=lambda m: (admitted[m], m))
+        want.add((first, last, len(members), links[root]))
+    got = {(c.first_admission_id, c.last_admission_id, c.admissions_in_chain, c.readmissions)
+           for c in readmissions.readmission_chains(spark, odd_dir).collect()}
+    assert got == want
