@@ -52,9 +52,9 @@ def top_procedures_by_branch(spark: SparkSession, source, top: int = 5) -> DataF
     code; the rank filter becomes a per-partition group limit ahead of the sort.
     """
     t = tables_of(spark, source)
+    records = t.procedures.select("admission_id", "procedure_record_id", "procedure_code")
     counts = (
-        procedure_records(t).select("admission_id", "procedure_code")
-        .join(t.admissions.select("admission_id", "branch_id"), "admission_id")
+        procedure_records(records, t.admissions.select("admission_id", "branch_id"))
         .groupBy("branch_id", "procedure_code")
         .agg(F.count("*").alias("procedure_count"))
     )

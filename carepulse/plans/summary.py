@@ -49,9 +49,8 @@ def kpi_row(t: Tables, branch_ids=None, department_ids=None, date_from=None, dat
         )
     )
     ids = admissions.select("admission_id")
-    procedures = (
-        procedure_records(t).select("admission_id", "procedure_record_id").join(ids, "admission_id", "left_semi")
-        .select(F.lit("procedure").alias("kind"))
+    procedures = procedure_records(t.procedures.select("admission_id", "procedure_record_id"), ids, "left_semi").select(
+        F.lit("procedure").alias("kind")
     )
     census = where_date_between(where_in(t.resource_allocation, "branch_id", branch_ids), "record_date", date_from, date_to)
     census = census.join(t.hospital_branches.select("branch_id", "bed_count"), "branch_id").select(

@@ -115,8 +115,9 @@ def department_rows(t: Tables, branch_ids, start: dt.date, end: dt.date, with_pr
         F.count_if(is_emergency()).alias("emergency_count"),
     )
     procedures = (
-        procedure_records(t).select("admission_id")
-        .join(counted.select("admission_id", "department_id"), "admission_id")
+        procedure_records(
+            t.procedures.select("admission_id", "procedure_record_id"), counted.select("admission_id", "department_id")
+        )
         .groupBy("department_id")
         .agg(F.count("*").alias("procedure_volume"))
     )
