@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.session import checkpoint_root
+from carepulse.streaming.tables import read_table
 
 #: Natural key of each reference table for insert-if-absent loads, and the id that breaks ties
 #: between feed rows with the same natural key (the smallest wins). Rows whose natural key has a null
@@ -20,6 +21,33 @@ NATURAL_KEYS: dict[str, tuple[tuple[str, ...], str]] = {
 }
 
 
+#: Column defaults applied on load: capacities and flags default to 0 / false, money to 0 and the
+#: currency to INR; created_at defaults to the load time.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "hospital_branches": {"bed_count": 0, "icu_beds": 0, "ventilator_count": 0},
+    "departments": {"bed_count": 0, "is_critical_care": False},
+    "billing": {"insurance_amount": 0, "currency": "INR"},
+    "doctor_schedules": {"is_booked": False},
+}
+
+
+def with_defaults(table: str, rows: DataFrame, load_time) -> DataFrame:
+    """Fill nulls with the column defaults of ``table`` and a missing created_at with ``load_time``."""
+    for column, value in {**DEFAULTS.get(table, {}), "created_at": load_time}.items():
+        if column in rows.columns:
+            rows = rows.withColumn(column, F.coalesce(F.col(column), F.lit(value).cast(rows.schema[column].dataType)))
+    return rows
+
+
+def load_if_empty(spark: SparkSession, target_path: str, rows: DataFrame) -> bool:
+    """Write ``rows`` to the table at ``target_path`` only when it holds no rows yet; True if written."""
+    existing = read_table(spark, target_path)
+    if existing is not None and not existing.isEmpty():
+        return False
+    rows.write.mode("append").parquet(target_path)
+    return True
+
+
 def rows_to_insert(target: DataFrame, feed: DataFrame, keys: tuple[str, ...], tie: str) -> DataFrame:
     """Feed rows whose natural key is absent from the target, one per key (the smallest ``tie``)."""
     feed = feed.select(*target.columns)

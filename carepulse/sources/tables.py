@@ -46,3 +46,17 @@ class Tables:
 def tables_of(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept a folder of parquet feeds or an existing :class:`Tables`."""
     return source if isinstance(source, Tables) else Tables(spark, source)
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str], feeds=None) -> Tables:
+    """The feeds read from a relational database over JDBC, one table per feed with the same name.
+
+    Each read gets the declared schema as ``customSchema`` so types match the parquet feeds; pass
+    ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in ``properties`` to split
+    large tables into parallel range reads.
+    """
+    frames = {}
+    for name in feeds or SCHEMAS:
+        custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+        frames[name] = spark.read.jdbc(url, name, properties={**properties, "customSchema": custom})
+    return Tables(spark, None, frames)

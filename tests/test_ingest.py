@@ -47,3 +47,28 @@ def test_schema_mismatch_fails_the_run(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="ingest-bad-")
     with pytest.raises(FeedSchemaError):
         ingest_raw_feeds(spark, feeds, out_dir=out)
+
+
+def test_defaults_and_load_guard(spark, odd_dir):
+    import datetime as dt
+
+    from carepulse.sources.loads import load_if_empty, with_defaults
+    from carepulse.sources.tables import Tables
+
+    bills = Tables(spark, odd_dir).billing
+    load_time = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    filled = with_defaults("billing", bills.withColumn("created_at", F.lit(None).cast("timestamp")), load_time)
+    assert filled.filter(F.col("currency").isNull() | F.col("insurance_amount").isNull() | F.col("created_at").isNull()).count() == 0
+    assert filled.filter(F.col("currency") == "inr").count() == bills.filter(F.col("currency") == "inr").count()
+    target = tempfile.mkdtemp(prefix="guard-") + "/billing"
+    assert load_if_empty(spark, target, bills) is True
+    assert load_if_empty(spark, target, bills) is False
+    assert spark.read.parquet(target).count() == bills.count()
+
+
+def test_register_views(spark, sf_dir):
+    from carepulse.plans.views import register_views
+
+    names = register_views(spark, sf_dir)
+    assert len(names) == 11
+    assert spark.sql("SELECT count(*) AS n FROM executive_snapshot").first().n > 0
