@@ -39,7 +39,7 @@ def trends_export(
     """Period trends (default: monthly over the last 365 days) as a CSV file named after the granularity."""
     start, end = default_window(date_from, date_to, 365, as_of)
     rows = trends(tables_of(spark, source), granularity, branch_ids, None, start, end)
-    return write_csv(rows, f"{job_dir(spark, 'trends_export', out_dir)}/trends_{granularity}.csv")
+    return write_csv(rows, f"{job_dir(spark, 'trends_export', out_dir)}/trends_{granularity}.csv", ["period_dt"])
 
 
 def department_wise_export(
@@ -47,7 +47,8 @@ def department_wise_export(
 ) -> DataFrame:
     """The department comparison of a period (default: last 365 days) as a CSV file."""
     rows = department_comparison(spark, source, branch_ids, date_from, date_to, as_of)
-    return write_csv(rows, f"{job_dir(spark, 'department_wise_export', out_dir)}/department_wise.csv")
+    order = [F.col("admissions").desc(), F.col("department_id")]
+    return write_csv(rows, f"{job_dir(spark, 'department_wise_export', out_dir)}/department_wise.csv", order)
 
 
 def branch_comparison_export(
@@ -55,7 +56,8 @@ def branch_comparison_export(
 ) -> DataFrame:
     """The branch comparison of a period (default: last 365 days) as a CSV file."""
     rows = branch_comparison(spark, source, date_from, date_to, as_of)
-    return write_csv(rows, f"{job_dir(spark, 'branch_comparison_export', out_dir)}/branch_comparison.csv")
+    order = [F.col("admissions").desc(), F.col("branch_id")]
+    return write_csv(rows, f"{job_dir(spark, 'branch_comparison_export', out_dir)}/branch_comparison.csv", order)
 
 
 def _section_counts(spark: SparkSession, written: dict[str, DataFrame], extra: dict | None = None) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
+def write_csv(df: DataFrame, path: str, order=None) -> DataFrame:
     """Write ``df`` as one CSV file with a header under folder ``path`` and return the file read back.
 
     Exports are report-sized (one row per period, department or branch), so they are coalesced into a
-    single part file; the upstream aggregation stays distributed. A rerun replaces the file.
+    single part file; the upstream aggregation stays distributed. Rows follow ``order`` (columns or
+    sort expressions) when given. A rerun replaces the file.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    rows = df.orderBy(*order) if order else df
+    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
 
 

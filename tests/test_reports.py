@@ -66,3 +66,11 @@ def test_publish_kpi_views_counts_and_rerun(spark, sf_dir):
     again = {r.view_name: r.row_count for r in reports.publish_kpi_views(spark, sf_dir, out_dir=out).collect()}
     assert first == again and len(first) == 11
     assert first["bed_occupancy_view"] == views.bed_occupancy_view(spark, sf_dir).count()
+
+
+def test_trends_csv_is_in_period_order(spark, sf_dir):
+    out = fresh_dir()
+    reports.trends_export(spark, sf_dir, "daily", out_dir=out)
+    lines = open(glob.glob(os.path.join(out, "trends_daily.csv", "*.csv"))[0]).read().strip().splitlines()[1:]
+    periods = [line.split(",")[0] for line in lines]
+    assert periods == sorted(periods) and len(periods) > 100
