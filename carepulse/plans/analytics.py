@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import month_start, pct, round2, utc_date
-from carepulse.operators.stays import stays as stays_of
+from carepulse.functions.exprs import AS_OF, as_date, month_start, pct, round2, ts_lit, utc_date
+from carepulse.operators.stays import admissions_with_discharge, stays as stays_of
 from carepulse.plans.readmissions import readmission_pairs
 from carepulse.plans.sql_parts import READMISSIONS_CTE
 from carepulse.plans.views import bills_per_admission, branch_names, department_names, procedure_records
@@ -110,3 +112,78 @@ SELECT s.branch_id, s.department_id, CAST(date_trunc('month', timezone('UTC', s.
 FROM stays s JOIN hospital_branches b ON b.branch_id = s.branch_id JOIN departments d ON d.department_id = s.department_id
 LEFT JOIN readm r ON r.previous_admission_id = s.admission_id LEFT JOIN bl ON bl.admission_id = s.admission_id
 GROUP BY 1, 2, 3"""
+
+
+def readmission_rate_by_department(spark: SparkSession, source) -> DataFrame:
+    """Thirty-day readmission rate per branch, department and discharge month (wards, not branches)."""
+    from carepulse.plans.views import stays_with_readmission_flag
+
+    t = tables_of(spark, source)
+    agg = (
+        stays_with_readmission_flag(t)
+        .withColumn("period_month", month_start(utc_date("discharge_at")))
+        .groupBy("branch_id", "department_id", "period_month")
+        .agg(F.count("*").alias("discharges"), F.count_if("readmitted").alias("readmissions_30d"))
+    )
+    return agg.join(branch_names(t), "branch_id").join(department_names(t), "department_id").select(
+        "branch_id", "branch_name", "department_id", "department_name", "period_month", "discharges", "readmissions_30d",
+        round2(pct("readmissions_30d", "discharges")).alias("readmission_rate_pct"),
+    )
+
+
+READMISSION_RATE_BY_DEPARTMENT_SQL = "WITH" + READMISSIONS_CTE + """
+SELECT s.branch_id, b.name AS branch_name, s.department_id, d.name AS department_name,
+       CAST(date_trunc('month', timezone('UTC', s.discharge_at)) AS DATE) AS period_month, count(*) AS discharges,
+       count(r.previous_admission_id) AS readmissions_30d,
+       round(count(r.previous_admission_id) * 100.0 / count(*), 2) AS readmission_rate_pct
+FROM stays s JOIN hospital_branches b ON b.branch_id = s.branch_id JOIN departments d ON d.department_id = s.department_id
+LEFT JOIN readm r ON r.previous_admission_id = s.admission_id
+GROUP BY 1, 2, 3, 4, 5"""
+
+
+def inpatient_census_reconciliation(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
+    """Per branch and census day: patients in hospital at 00:00 UTC by the stay records, against the
+    mean beds_occupied of that day's whole-branch census readings.
+
+    A stay counts at midnight D when admission_at <= D 00:00 < discharge_at (its current discharge);
+    a stay without discharge counts until ``as_of``. Each stay is expanded into the midnights it spans
+    (linear in length of stay, no stay-by-day pairing), counted per branch and day map-side, and joined
+    to the census days. Only days with whole-branch census readings are listed.
+    """
+    t = tables_of(spark, source)
+    stays = admissions_with_discharge(t.admissions, t.discharges)
+    first = F.to_date(F.col("admission_at") + F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59.999999)))
+    end = F.coalesce(F.col("discharge_at"), ts_lit(as_date(as_of) + dt.timedelta(days=1)))
+    last = F.to_date(end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001)))
+    nights = stays.select("branch_id", first.alias("first"), last.alias("last")).filter(F.col("first") <= F.col("last"))
+    per_day = (
+        nights.select("branch_id", F.explode(F.sequence("first", "last")).alias("record_date"))
+        .groupBy("branch_id", "record_date")
+        .agg(F.count("*").alias("inpatients"))
+    )
+    census = (
+        t.resource_allocation.filter(F.col("department_id").isNull())
+        .groupBy("branch_id", "record_date")
+        .agg(F.avg("beds_occupied").alias("census_beds"))
+    )
+    return census.join(per_day, ["branch_id", "record_date"], "left").select(
+        "branch_id", "record_date", F.coalesce("inpatients", F.lit(0)).alias("inpatients"),
+        round2("census_beds").alias("census_beds"),
+        round2(F.col("census_beds") - F.coalesce("inpatients", F.lit(0))).alias("difference"),
+    )
+
+
+INPATIENT_CENSUS_RECONCILIATION_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY admission_id ORDER BY created_at DESC, discharge_id DESC) AS rn
+                            FROM discharges WHERE admission_id IS NOT NULL) WHERE rn = 1),
+census AS (SELECT branch_id, record_date, avg(beds_occupied) AS census_beds FROM resource_allocation
+           WHERE department_id IS NULL GROUP BY 1, 2),
+inp AS (SELECT c.branch_id, c.record_date, count(a.admission_id) AS inpatients
+        FROM census c LEFT JOIN admissions a ON a.branch_id = c.branch_id
+        LEFT JOIN cur d ON d.admission_id = a.admission_id
+        WHERE a.admission_id IS NULL OR (a.admission_at <= timezone('UTC', CAST(c.record_date AS TIMESTAMP))
+              AND timezone('UTC', CAST(c.record_date AS TIMESTAMP)) < COALESCE(d.discharge_at, TIMESTAMPTZ '2026-07-01 00:00:00+00'))
+        GROUP BY 1, 2)
+SELECT c.branch_id, c.record_date, COALESCE(i.inpatients, 0) AS inpatients, round(c.census_beds, 2) AS census_beds,
+       round(c.census_beds - COALESCE(i.inpatients, 0), 2) AS difference
+FROM census c LEFT JOIN inp i USING (branch_id, record_date)"""

@@ -121,3 +121,17 @@ def test_readmission_chains_equal_union_find(spark, odd_dir):
     got = {(c.first_admission_id, c.last_admission_id, c.admissions_in_chain, c.readmissions)
            for c in readmissions.readmission_chains(spark, odd_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_added_queries_match_sql(spark, request, folder):
+    from tests.conftest import duck_over
+
+    path = request.getfixturevalue(folder)
+    duck = duck_over(path)
+    for query, sql in (
+        (analytics.readmission_rate_by_department, analytics.READMISSION_RATE_BY_DEPARTMENT_SQL),
+        (analytics.inpatient_census_reconciliation, analytics.INPATIENT_CENSUS_RECONCILIATION_SQL),
+    ):
+        rel = duck.sql(sql)
+        assert_same_rows(query(spark, path), rel, columns=rel.columns)
