@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import AS_OF, null_to_zero, pct, round2, where_date_between, where_in
 from carepulse.operators.stays import stays as stays_of
 from carepulse.plans import views
+from carepulse.plans.readmissions import readmission_pairs
 from carepulse.plans.sql_parts import STAYS_CTE
 from carepulse.plans.summary import filtered_admissions
 from carepulse.plans.trends import branch_rows, census_with_branch_pct, default_window, department_rows
@@ -286,30 +287,43 @@ GROUP BY 1"""
 def headline_cards(spark: SparkSession, source) -> DataFrame:
     """Big-number cards for the latest admission month of the executive snapshot.
 
-    The latest month is found by a global aggregate (one row); the census and readmission parts join it
-    on the month key, so only rows of that month are aggregated.
+    The latest month is a scalar subquery over the snapshot; census rows and stays are filtered to
+    that month before any join, and readmission pairs are derived only for the month's discharges.
     """
     t = tables_of(spark, source)
-    latest = views.executive_snapshot(spark, t).agg(
-        F.max_by(F.struct("period_month", "total_admissions", "total_discharges", "alos_days"), "period_month").alias("l")
-    ).select("l.*")
-    month = latest.select("period_month")
+    snapshot = views.executive_snapshot(spark, t)
+    latest_month = snapshot.agg(F.max("period_month")).scalar()
+    latest = snapshot.filter(F.col("period_month") == latest_month)
     occupancy = (
         views.bed_occupancy_view(spark, t)
-        .withColumn("period_month", F.trunc("record_date", "month"))
-        .join(month, "period_month")
-        .groupBy("period_month")
+        .filter(F.trunc("record_date", "month") == latest_month)
         .agg(round2(F.avg("occupancy_pct")).alias("bed_occupancy_pct"))
     )
-    readmission = (
-        views.readmission_rate_view(spark, t)
-        .join(month, "period_month")
-        .groupBy("period_month")
-        .agg(round2(pct(F.sum("readmissions_30d"), F.sum("total_discharges"))).alias("readmission_rate_pct"))
+    month_stays = stays_of(t.admissions, t.discharges, with_los=False).filter(
+        F.trunc(F.to_date("discharge_at"), "month") == latest_month
+    ).join(t.hospital_branches.select("branch_id"), "branch_id")
+    flags = readmission_pairs(t, stays=month_stays).select(
+        F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
     )
-    return latest.join(occupancy, "period_month", "left").join(readmission, "period_month", "left").select(
-        "period_month", "total_admissions", "total_discharges", "alos_days", "bed_occupancy_pct", "readmission_rate_pct"
+    readmission = month_stays.join(flags, "admission_id", "left").agg(
+        F.when(F.count("*") > 0, round2(pct(F.count("readm"), F.count("*")))).alias("readmission_rate_pct")
     )
+    return latest.select(
+        "period_month", "total_admissions", "total_discharges", "alos_days",
+        occupancy.scalar().alias("bed_occupancy_pct"), readmission.scalar().alias("readmission_rate_pct"),
+    )
+
+
+HEADLINE_CARDS_SQL = f"""
+WITH snap AS ({views.EXECUTIVE_SNAPSHOT_SQL}),
+latest AS (SELECT max(period_month) AS m FROM snap),
+occ AS (SELECT round(avg(occupancy_pct), 2) AS v FROM ({views.BED_OCCUPANCY_VIEW_SQL}) o, latest
+        WHERE CAST(date_trunc('month', o.record_date) AS DATE) = latest.m),
+rr AS (SELECT round(sum(readmissions_30d) * 100.0 / sum(total_discharges), 2) AS v FROM ({views.READMISSION_RATE_VIEW_SQL}) r, latest
+       WHERE r.period_month = latest.m)
+SELECT s.period_month, s.total_admissions, s.total_discharges, s.alos_days, occ.v AS bed_occupancy_pct,
+       rr.v AS readmission_rate_pct
+FROM snap s, latest, occ, rr WHERE s.period_month = latest.m"""
 
 
 # ---------------------------------------------------------------- report rows

@@ -27,6 +27,7 @@ CASES = [
     (d.outcome_distribution_report, d.OUTCOME_DISTRIBUTION_REPORT_SQL),
     (d.bed_occupancy_report, d.BED_OCCUPANCY_REPORT_SQL),
     (d.icu_utilization_report, d.ICU_UTILIZATION_REPORT_SQL),
+    (d.headline_cards, d.HEADLINE_CARDS_SQL),
 ]
 
 
