@@ -15,10 +15,11 @@ from carepulse.plans.views import bills_per_admission, branch_names, department_
 from carepulse.sources.tables import tables_of
 
 
-def approx_distinct_patients(spark: SparkSession, source, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_patients(spark: SparkSession, source, relative_error: float = 0.01) -> DataFrame:
     """Admissions and a HyperLogLog++ estimate of distinct patients per branch and admission month.
 
-    The sketch merges map-side, so no group ever holds its patient ids in one place.
+    The sketch merges map-side, so no group ever holds its patient ids in one place. A 1% standard
+    error keeps every group well inside a 5% bound (five standard deviations), even over many groups.
     """
     t = tables_of(spark, source)
     return (

@@ -38,9 +38,13 @@ def test_integrity_report_finds_the_known_dirt(spark, odd_dir):
     assert len(found) == 12 * 2 + 1 + 13 + 1
 
 
-def test_approx_distinct_patients_within_five_percent(spark, sf_dir, duck):
-    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck.sql(analytics.APPROX_DISTINCT_PATIENTS_EXACT_SQL).fetchall()}
-    got = analytics.approx_distinct_patients(spark, sf_dir).collect()
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_distinct_patients_within_five_percent(spark, sf):
+    from tests.conftest import data_root, duck_over
+
+    folder = f"{data_root()}/{sf}"
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck_over(folder).sql(analytics.APPROX_DISTINCT_PATIENTS_EXACT_SQL).fetchall()}
+    got = analytics.approx_distinct_patients(spark, folder).collect()
     assert len(got) == len(exact)
     for row in got:
         admissions, patients = exact[(row.branch_id, row.period_month)]
