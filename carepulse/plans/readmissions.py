@@ -29,10 +29,10 @@ def readmission_pairs(t: Tables, max_days: int = 30, stays: DataFrame | None = N
     if stays is None:
         stays = stays_of(t.admissions, t.discharges, with_los=False)
     else:
-        bounds = stays.agg(F.min("discharge_at").alias("lo"), F.max("discharge_at").alias("hi"))
-        first, last = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+        bounds = stays.agg(F.struct(F.min("discharge_at").alias("lo"), F.max("discharge_at").alias("hi"))).scalar()
         admissions = admissions.filter(
-            (F.col("admission_at") > first) & (F.col("admission_at") < last + F.make_dt_interval(F.lit(max_days + 1)))
+            (F.col("admission_at") > bounds["lo"])
+            & (F.col("admission_at") < bounds["hi"] + F.make_dt_interval(F.lit(max_days + 1)))
         )
     stays = stays.select("admission_id", "patient_id", "discharge_at")
     nearest = next_admission_within(admissions, stays, horizon_days=max_days + 1)
