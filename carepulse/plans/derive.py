@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators.stays import current_discharges
+from carepulse.session import job_dir
 from carepulse.sources.tables import tables_of
 
 
@@ -31,7 +32,11 @@ FROM (SELECT *, unnest(range(1, bed_count + 1)) AS n FROM departments WHERE bed_
 
 
 def fill_bill_patient_share(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
-    """Bills with defaults applied, the patient share filled in and billed_at taken from the discharge."""
+    """Bills with defaults applied, the patient share filled in and billed_at taken from the discharge.
+
+    The completed table is written under ``out_dir`` (default: a folder below the checkpoint root) and
+    returned as read back.
+    """
     t = tables_of(spark, source)
     discharge = current_discharges(t.discharges).select("admission_id", F.col("discharge_at"))
     insurance = F.coalesce(F.col("insurance_amount"), F.lit(0).cast("decimal(12,2)"))
@@ -43,11 +48,9 @@ def fill_bill_patient_share(spark: SparkSession, source, out_dir: str | None = N
         patient.alias("patient_amount"), F.coalesce(F.col("currency"), F.lit("INR")).alias("currency"),
         F.coalesce(F.col("billed_at"), F.col("discharge_at")).alias("billed_at"),
     )
-    if out_dir:
-        path = f"{out_dir.rstrip('/')}/billing_completed"
-        bills.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    return bills
+    path = f"{job_dir(spark, 'fill_bill_patient_share', out_dir)}/billing"
+    bills.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 FILL_BILL_PATIENT_SHARE_SQL = """

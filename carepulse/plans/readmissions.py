@@ -11,7 +11,7 @@ from carepulse.operators.components import connected_components
 from carepulse.operators.sampling import seeded_sample
 from carepulse.operators.stays import stays as stays_of
 from carepulse.plans.sql_parts import READMISSIONS_CTE
-from carepulse.session import checkpoint_root
+from carepulse.session import checkpoint_root, job_dir
 from carepulse.sources.tables import Tables, tables_of
 
 READMISSION_COLUMNS = ("previous_admission_id", "new_admission_id", "patient_id", "days_since_discharge")
@@ -25,6 +25,12 @@ def readmission_pairs(t: Tables, max_days: int = 30, stays: DataFrame | None = N
     as-of window: strictly after the earliest discharge and less than the horizon after the latest.
     The two bounds are scalar subqueries, so the filter runs before any shuffle.
     """
+    if t.has("readmissions") and max_days == 30:
+        pairs = t.table("readmissions").select(*READMISSION_COLUMNS)
+        if stays is None:
+            return pairs
+        ids = stays.select(F.col("admission_id").alias("previous_admission_id"))
+        return pairs.join(ids, "previous_admission_id", "left_semi")
     admissions = t.admissions.select("admission_id", "patient_id", "admission_at")
     if stays is None:
         stays = stays_of(t.admissions, t.discharges, with_los=False)
@@ -45,13 +51,20 @@ def readmission_pairs(t: Tables, max_days: int = 30, stays: DataFrame | None = N
     ).filter(F.col("days_since_discharge").between(1, max_days))
 
 
+def write_readmissions(t: Tables, path: str) -> Tables:
+    """Derive the pairs once, write them to ``path`` and return ``t`` reading them from there.
+
+    Jobs with several sections call this first: every later section reads the written table (short
+    lineage, nothing recomputed after a lost executor) instead of deriving the pairs again.
+    """
+    readmission_pairs(t).write.mode("overwrite").parquet(path)
+    return t.with_frames(readmissions=t.spark.read.parquet(path))
+
+
 def derive_readmissions(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
-    """Readmission pairs over the whole input; written as a table when ``out_dir`` is given."""
-    pairs = readmission_pairs(tables_of(spark, source))
-    if out_dir:
-        pairs.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/readmissions")
-        return spark.read.parquet(f"{out_dir.rstrip('/')}/readmissions")
-    return pairs
+    """Readmission pairs over the whole input, written as the ``readmissions`` table and read back."""
+    t = write_readmissions(tables_of(spark, source), f"{job_dir(spark, 'derive_readmissions', out_dir)}/readmissions")
+    return t.table("readmissions")
 
 
 DERIVE_READMISSIONS_SQL = "WITH" + READMISSIONS_CTE + "SELECT * FROM readm"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import AS_OF, as_date
 from carepulse.plans import views
 from carepulse.plans.alerts import bottleneck_rows, resource_alert_rows
+from carepulse.plans.readmissions import write_readmissions
 from carepulse.plans.summary import kpi_row
 from carepulse.plans.trends import branch_comparison, default_window, department_comparison, trends
 from carepulse.session import job_dir
@@ -75,9 +76,9 @@ def monthly_performance_report(
     spark: SparkSession, source, branch_ids=None, date_from=None, date_to=None, as_of=AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """KPI summary, monthly trends and branch comparison of one period, each written as its own dataset."""
-    t = tables_of(spark, source)
     start, end = default_window(date_from, date_to, 365, as_of)
     root = job_dir(spark, "monthly_performance_report", out_dir)
+    t = write_readmissions(tables_of(spark, source), f"{root}/_work/readmissions")
     sections = {
         "KPI Summary": ("kpi_summary", kpi_row(t, branch_ids, None, start, end)),
         "Monthly Trends": ("monthly_trends", trends(t, "monthly", branch_ids, None, start, end)),
@@ -103,9 +104,9 @@ def monthly_summary_report(
     out_dir: str | None = None,
 ) -> DataFrame:
     """KPIs, monthly trends, branch comparison, resource alerts and bottlenecks of a reporting period."""
-    t = tables_of(spark, source)
     start, end = reporting_period(year, month, as_of)
     root = job_dir(spark, "monthly_summary_report", out_dir) + f"/period={start.isoformat()}_{end.isoformat()}"
+    t = write_readmissions(tables_of(spark, source), f"{root}/_work/readmissions")
     sections = {
         "kpis": kpi_row(t, branch_ids, None, start, end),
         "monthly_trends": trends(t, "monthly", branch_ids, None, start, end),
@@ -124,7 +125,7 @@ def monthly_summary_report(
 
 def publish_kpi_views(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Write the eleven KPI views as tables (replacing earlier ones) and report their row counts."""
-    t = tables_of(spark, source)
     root = job_dir(spark, "publish_kpi_views", out_dir)
+    t = write_readmissions(tables_of(spark, source), f"{root}/_work/readmissions")
     written = {name: write_dataset(build(spark, t), f"{root}/{name}") for name, build in views.VIEWS.items()}
     return _section_counts(spark, written).withColumnRenamed("section", "view_name")

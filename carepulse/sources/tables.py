@@ -33,6 +33,10 @@ class Tables:
             raise KeyError(f"unknown feed {name!r}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether ``name`` is given as a DataFrame (derived tables such as readmissions)."""
+        return name in self._frames
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy in which the given feeds are replaced."""
         return Tables(self.spark, self.root, {**self._frames, **frames})

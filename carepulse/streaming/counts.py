@@ -61,9 +61,9 @@ def run_census_alerts(
 ) -> DataFrame:
     """Maintain the alert table: a branch-day is listed while its mean occupancy is >= threshold.
 
-    The table keeps every branch-day seen with its current mean and an ``active`` flag; an alert whose
-    mean falls below the threshold is withdrawn by clearing the flag (partitions are rewritten, never
-    emptied). The returned DataFrame lists the active alerts.
+    The table holds one row per alerting branch-day; when a branch-day's mean falls below the threshold
+    its row is deleted (a month left without alerts keeps an inactive marker row). The returned
+    DataFrame lists the alerts.
     """
     updates = census_alert_updates(feed_stream(spark, "resource_allocation", landing, files_per_trigger), branches, replay_window)
 
@@ -74,16 +74,16 @@ def run_census_alerts(
         )
 
         def combine(existing, groups):
-            current = groups.select(
+            current = groups.filter(F.col("value_pct") >= threshold).select(
                 "branch_id", "record_date", "value_pct", F.lit(float(threshold)).alias("threshold_pct"),
-                F.coalesce(F.col("value_pct") >= threshold, F.lit(False)).alias("active"), "month",
+                F.lit(True).alias("active"), "month",
             )
             if existing is None:
                 return current
             kept = existing.join(groups.select("branch_id", "record_date"), ["branch_id", "record_date"], "left_anti")
             return kept.unionByName(current)
 
-        merge_partitions(spark, target, changed, "month", combine)
+        merge_partitions(spark, target, changed, "month", combine, deletes=True)
 
     run_until_drained(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     table = read_table(spark, target)

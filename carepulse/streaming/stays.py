@@ -5,7 +5,8 @@
 * ``run_stay_load`` keeps the current-stays table (admission with its current discharge) and an audit
   row per daily batch.
 * ``run_readmission_detection`` keeps the thirty-day readmission pairs: each micro-batch recomputes the
-  pairs of the patients it touches from the ledger tables and replaces theirs in the pairs table.
+  pairs of the patients it touches from the ledger tables and replaces theirs in the pairs table, so
+  changed pairs are replaced and withdrawn ones deleted.
 
 All three consume one stream (the two feeds unioned into one envelope) with ``foreachBatch``; every
 step is an idempotent merge, so a redelivered file or a restart that repeats a micro-batch changes
@@ -102,9 +103,9 @@ def run_readmission_detection(
     spark: SparkSession, admissions_landing: str, discharges_landing: str, root: str, checkpoint: str,
     files_per_trigger=None, block_size: int = 1_000_000, patient_block_size: int = 100_000,
 ) -> DataFrame:
-    """Maintain ``<root>/readmissions`` as admissions and discharges arrive; returns the active pairs.
+    """Maintain ``<root>/readmissions`` as admissions and discharges arrive; returns the pairs.
 
-    A pair that a later row changes is replaced; one that disappears is kept with ``active`` false.
+    A pair that a later row changes is replaced and one that disappears is deleted.
     """
     ledger = StayLedger(spark, root, block_size)
     pairs_path = ledger.path("readmissions")
@@ -132,14 +133,9 @@ def run_readmission_detection(
             if existing is None:
                 return fresh
             untouched = existing.join(touched.select("patient_id"), "patient_id", "left_anti")
-            withdrawn = (
-                existing.join(touched.select("patient_id"), "patient_id", "left_semi")
-                .join(fresh.select("previous_admission_id"), "previous_admission_id", "left_anti")
-                .withColumn("active", F.lit(False))
-            )
-            return untouched.unionByName(withdrawn).unionByName(fresh)
-
-        merge_partitions(spark, pairs_path, patients, PAIR_BLOCK, combine)
+            return untouched.unionByName(fresh)
+
+        merge_partitions(spark, pairs_path, patients, PAIR_BLOCK, combine, deletes=True)
 
     stream = stay_events(spark, admissions_landing, discharges_landing, files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(apply), checkpoint)

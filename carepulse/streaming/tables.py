@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carepulse.session import checkpoint_root
 
@@ -35,11 +36,15 @@ def merge_partitions(
     updates: DataFrame,
     block: str,
     combine,
+    deletes: bool = False,
 ) -> DataFrame:
     """Rewrite the partitions of ``path`` that ``updates`` touch with ``combine(existing, updates)``.
 
     ``combine`` receives the existing rows of those partitions (or None) and returns the new rows of
-    the same partitions, including the ``block`` column.
+    the same partitions, including the ``block`` column. With ``deletes`` the table has a boolean
+    ``active`` column: existing rows reach ``combine`` only when active, rows that ``combine`` leaves
+    out are gone, and a touched partition left without rows keeps one inactive marker row (an overwrite
+    cannot remove a partition), which readers skip by filtering on ``active``.
     """
     checkpoint_root(spark)
     updates = updates.checkpoint()
@@ -49,7 +54,19 @@ def merge_partitions(
     existing = read_table(spark, path)
     if existing is not None:
         existing = existing.filter(F.col(block).isin(blocks))
+        if deletes:
+            existing = existing.filter("active")
     merged = combine(existing, updates).checkpoint()
+    if deletes:
+        present = set(touched_blocks(merged, block))
+        empty = [b for b in blocks if b not in present]
+        if empty:
+            markers = [
+                tuple(b if f.name == block else (False if f.name == "active" else None) for f in merged.schema.fields)
+                for b in empty
+            ]
+            nullable = StructType([StructField(f.name, f.dataType, True) for f in merged.schema.fields])
+            merged = merged.unionByName(spark.createDataFrame(markers, nullable))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -44,7 +44,8 @@ def test_monthly_performance_report_sections(spark, sf_dir):
     assert counts["KPI Summary"] == 1
     assert counts["Branch Comparison"] == spark.read.parquet(f"{sf_dir}/hospital_branches.parquet").count()
     assert counts["Monthly Trends"] >= 12
-    assert sorted(os.listdir(out)) == ["section=branch_comparison", "section=kpi_summary", "section=monthly_trends"]
+    sections = sorted(name for name in os.listdir(out) if name.startswith("section="))
+    assert sections == ["section=branch_comparison", "section=kpi_summary", "section=monthly_trends"]
 
 
 def test_monthly_summary_period_resolution():
