@@ -3,34 +3,76 @@
 For every stay, the next admission is the same patient's admission (other than the stay itself) with the
 earliest ``admission_at`` strictly after the stay's ``discharge_at``; ties go to the smaller admission_id.
 
-Plan: admissions and discharges become one event stream ordered by (time, kind, id) per patient, with
-admissions sorted before discharges at the same instant so that "strictly after" holds. Sorting the
-stream newest-first and taking ``last(..., ignorenulls)`` over the frame ``unboundedPreceding .. -1``
-gives the nearest later admission of every event in one linear pass (a growing frame, not the
-quadratic ``1 .. unboundedFollowing`` one). A stay whose own admission lies after its discharge takes
-the admission after that one, which the same window has already attached to each admission event.
+Plan, skew-proof for any patient size:
 
-To keep one busy patient from landing in one task, events are also partitioned by a time bucket of
-``bucket_days``. A discharge looks only ``horizon_days`` ahead, so it is copied into every bucket its
-horizon reaches and the earliest candidate over the copies wins; admissions beyond the horizon can never
-pair, so nothing is lost.
+1. Admissions and discharges become one event stream, range-partitioned on (patient, time, kind, id)
+   with admissions sorted before discharges at the same instant, so "strictly after" holds. Range
+   partitioning splits a patient with very many events over several partitions by time; the partition
+   number is materialised with a checkpoint to the shared checkpoint folder.
+2. Inside each partition, one linear window pass (newest first, ``last(..., ignorenulls)`` over
+   ``unboundedPreceding .. -1``) finds every event's nearest later admission; a second pass carries the
+   admission that follows that one, used when a stay's own admission lies after its discharge.
+3. A stay whose patient continues into later partitions may find its next admission there. One summary
+   row per partition (first and last patient, first two admissions of its first patient) is reduced in
+   a loop over the partitions, newest first, into each partition's carry: the first two admissions of
+   its last patient in later partitions. The carry table has one row per partition and is broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import MICROS_PER_DAY
+from carepulse.session import checkpoint_root
+
+ORDER = ("patient_id", "ts", "kind", "event_id")
+
+
+def _event_stream(admissions: DataFrame, stays: DataFrame) -> DataFrame:
+    admission_events = admissions.select(
+        "patient_id", F.col("admission_at").alias("ts"), F.lit(0).alias("kind"), F.col("admission_id").alias("event_id")
+    )
+    discharge_events = stays.select(
+        "patient_id", F.col("discharge_at").alias("ts"), F.lit(1).alias("kind"), F.col("admission_id").alias("event_id")
+    )
+    return admission_events.unionByName(discharge_events)
+
+
+def _carries(spark, ranged: DataFrame) -> DataFrame:
+    """Per partition: the first two admissions of its last patient found in later partitions."""
+    ends = ranged.groupBy("pid").agg(F.min("patient_id").alias("first_patient"), F.max("patient_id").alias("last_patient"))
+    admissions = ranged.filter(F.col("kind") == 0).join(
+        ends.select("pid", F.col("first_patient").alias("patient_id")), ["pid", "patient_id"]
+    )
+    first = admissions.groupBy("pid").agg(F.min(F.struct("ts", "event_id")).alias("a1"))
+    second = (
+        admissions.join(first, "pid")
+        .filter(F.struct("ts", "event_id") > F.col("a1"))
+        .groupBy("pid")
+        .agg(F.min(F.struct("ts", "event_id")).alias("a2"))
+    )
+    summary = ends.join(first, "pid", "left").join(second, "pid", "left").orderBy("pid").collect()
+    rows, acc_patient, acc = [], None, []
+    for part in reversed(summary):
+        carry = acc if acc_patient == part["last_patient"] else []
+        pad = carry + [None, None]
+        rows.append((part["pid"], part["last_patient"], pad[0], pad[1]))
+        own = [a for a in (part["a1"], part["a2"]) if a is not None]
+        if part["first_patient"] == part["last_patient"]:
+            own = own + carry
+        acc_patient, acc = part["first_patient"], own[:2]
+    schema = "pid int, carry_patient long, c1 struct<ts: timestamp, event_id: long>, c2 struct<ts: timestamp, event_id: long>"
+    return spark.createDataFrame(
+        [(p, x, tuple(c1) if c1 else None, tuple(c2) if c2 else None) for p, x, c1, c2 in rows], schema
+    )
 
 
 def next_admission_within(
     admissions: DataFrame,
     stays: DataFrame,
     horizon_days: int = 31,
-    bucket_days: int = 32,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each stay with its next admission when that lies less than ``horizon_days`` days after discharge.
 
@@ -38,55 +80,52 @@ def next_admission_within(
     discharge_at. Returns stay_id, patient_id, discharge_at, next_admission_id, next_admission_at for the
     stays whose next admission is within the horizon; other stays are absent.
     """
-    bucket_micros = bucket_days * MICROS_PER_DAY
-    copies = math.ceil(horizon_days / bucket_days) + 1
-
-    def bucket_of(ts: str):
-        return F.floor(F.unix_micros(F.col(ts)) / F.lit(float(bucket_micros))).cast("long")
-
-    admission_events = admissions.select(
-        "patient_id",
-        bucket_of("admission_at").alias("bucket"),
-        F.col("admission_at").alias("ts"),
-        F.lit(0).alias("kind"),
-        F.col("admission_id").alias("event_id"),
-    )
-    discharge_events = stays.select(
-        "patient_id",
-        F.explode(F.sequence(bucket_of("discharge_at"), bucket_of("discharge_at") + F.lit(copies - 1))).alias("bucket"),
-        F.col("discharge_at").alias("ts"),
-        F.lit(1).alias("kind"),
-        F.col("admission_id").alias("event_id"),
+    spark = admissions.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        _event_stream(admissions, stays)
+        .repartitionByRange(parts, *ORDER)
+        .withColumn("pid", F.spark_partition_id())
+        .checkpoint()
     )
+    carries = _carries(spark, ranged)
+
     newest_first = (
-        Window.partitionBy("patient_id", "bucket")
-        .orderBy(F.col("ts").desc(), F.col("kind").desc(), F.col("event_id").desc())
+        Window.partitionBy("pid")
+        .orderBy(*[F.col(c).desc() for c in ORDER])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     is_admission = F.col("kind") == 0
-    adm = F.when(is_admission, F.struct(F.col("event_id").alias("id"), F.col("ts").alias("at")))
-    events = admission_events.unionByName(discharge_events)
-    events = events.withColumn("after", F.last(adm, ignorenulls=True).over(newest_first))
-    events = events.withColumn(
-        "candidates",
-        F.last(
-            F.when(is_admission, F.struct(F.col("event_id").alias("id"), F.col("ts").alias("at"), F.col("after"))),
-            ignorenulls=True,
-        ).over(newest_first),
-    )
-    first = F.col("candidates")
-    chosen = F.when(first["id"] == F.col("event_id"), first["after"]).otherwise(
-        F.struct(first["id"].alias("id"), first["at"].alias("at"))
+    events = ranged.join(F.broadcast(carries), "pid", "left")
+    own_patient = F.col("patient_id") == F.col("carry_patient")
+    nearest = F.last(F.when(is_admission, F.struct("patient_id", "ts", "event_id")), ignorenulls=True).over(newest_first)
+    events = events.withColumn("n1", nearest)
+    # next admission after each admission event, within the partition or from the carry
+    after = F.when(
+        F.col("n1.patient_id") == F.col("patient_id"), F.struct(F.col("n1.ts").alias("ts"), F.col("n1.event_id").alias("event_id"))
+    ).when(own_patient, F.col("c1"))
+    events = events.withColumn("after", F.when(is_admission, after))
+    candidates = F.last(
+        F.when(is_admission, F.struct("patient_id", "ts", "event_id", "after")), ignorenulls=True
+    ).over(newest_first)
+    events = events.withColumn("n2", candidates)
+    in_partition = F.col("n2.patient_id") == F.col("patient_id")
+    first = F.when(in_partition, F.struct(F.col("n2.ts").alias("ts"), F.col("n2.event_id").alias("event_id"))).when(
+        own_patient, F.col("c1")
     )
+    first_after = F.when(in_partition, F.col("n2.after")).when(own_patient, F.col("c2"))
+    chosen = F.when(first["event_id"] == F.col("event_id"), first_after).otherwise(first)
     found = (
         events.filter(F.col("kind") == 1)
-        .select("patient_id", "event_id", "bucket", F.col("ts").alias("discharge_at"), chosen.alias("next"))
-        .filter(F.col("next.id").isNotNull())
-    )
-    # The earliest bucket holding a candidate holds the nearest one.
-    best = found.groupBy("event_id", "patient_id", "discharge_at").agg(
-        F.min_by(F.col("next.id"), F.col("bucket")).alias("next_admission_id"),
-        F.min_by(F.col("next.at"), F.col("bucket")).alias("next_admission_at"),
+        .select(
+            F.col("event_id").alias("stay_id"), "patient_id", F.col("ts").alias("discharge_at"), chosen.alias("next")
+        )
+        .filter(F.col("next.event_id").isNotNull())
+        .select(
+            "stay_id", "patient_id", "discharge_at", F.col("next.event_id").alias("next_admission_id"),
+            F.col("next.ts").alias("next_admission_at"),
+        )
     )
     horizon_ok = (F.unix_micros("next_admission_at") - F.unix_micros("discharge_at")) < F.lit(horizon_days * MICROS_PER_DAY)
-    return best.filter(horizon_ok).withColumnRenamed("event_id", "stay_id")
+    return found.filter(horizon_ok)

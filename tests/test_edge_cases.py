@@ -179,3 +179,27 @@ def test_sunday_is_day_zero(spark):
     t = Tables(spark, frames={"admissions": frame(spark, "admissions", [admission(1, 1, sunday)])})
     rows = trends.peak_weekday_hours(spark, t).collect()
     assert [(r.day_of_week, r.hour, r.admissions_count) for r in rows] == [(0, 10, 1)]
+
+
+def test_readmission_pairing_for_one_very_busy_patient(spark):
+    """One patient holds most rows and spans many range partitions; pairs still equal the definition."""
+    from carepulse.operators.asof import next_admission_within
+
+    rng = random.Random(11)
+    adms, dis, at = [], [], T0
+    for i in range(1, 400):
+        patient = 1 if i % 10 else 2 + i
+        adms.append(admission(i, patient, at))
+        stay = dt.timedelta(days=rng.choice([-0.2, 0.5, 2, 6]))
+        dis.append(discharge(i, i, at + stay))
+        at = at + dt.timedelta(hours=rng.choice([0, 6, 30, 200]))
+    admissions = frame(spark, "admissions", adms)
+    stays = frame(spark, "discharges", dis).join(admissions.select("admission_id", "patient_id"), "admission_id")
+    for parts in (1, 7, 32):
+        got = next_admission_within(admissions, stays, horizon_days=31, partitions=parts)
+        days = F.floor((F.unix_micros("next_admission_at") - F.unix_micros("discharge_at")) / 86400e6).cast("int")
+        pairs = {
+            tuple(r)
+            for r in got.select("stay_id", "next_admission_id", "patient_id", days.alias("d")).filter("d between 1 and 30").collect()
+        }
+        assert pairs == brute_force_pairs(adms, dis), parts
