@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference statements of the queries."""
+"""SQL fragments (DuckDB dialect) shared by the statements that state each query's result for the tests."""
 
 #: Current discharge per admission and the stays built on it, with length of stay in days.
 STAYS_CTE = """
