@@ -4,9 +4,9 @@
   rows).
 * ``run_stay_load`` keeps the current-stays table (admission with its current discharge) and an audit
   row per daily batch.
-* ``run_readmission_detection`` keeps the thirty-day readmission pairs: each micro-batch recomputes the
-  pairs of the patients it touches from the ledger tables and replaces theirs in the pairs table, so
-  changed pairs are replaced and withdrawn ones deleted.
+* ``run_readmission_detection`` keeps the thirty-day readmission pairs: each micro-batch re-pairs only
+  the stays it can affect, from the ledger tables, and replaces their rows in the pairs table, so
+  changed pairs are updated and withdrawn ones deleted.
 
 All three consume one stream (the two feeds unioned into one envelope) with ``foreachBatch``; every
 step is an idempotent merge, so a redelivered file or a restart that repeats a micro-batch changes
@@ -102,10 +102,15 @@ PAIR_BLOCK = "patient_block"
 def run_readmission_detection(
     spark: SparkSession, admissions_landing: str, discharges_landing: str, root: str, checkpoint: str,
     files_per_trigger=None, block_size: int = 1_000_000, patient_block_size: int = 100_000,
+    horizon_days: int = 31,
 ) -> DataFrame:
     """Maintain ``<root>/readmissions`` as admissions and discharges arrive; returns the pairs.
 
-    A pair that a later row changes is replaced and one that disappears is deleted.
+    A batch can change the pair of only two kinds of stays: those whose admission or current discharge
+    it brings, and stays of the same patient discharged less than ``horizon_days`` before one of its new
+    admissions (a later admission cannot pair, and cannot displace a pair that lies before it). Only
+    those stays are re-paired, against their patients' admissions in the matching time range; their
+    old pairs are replaced, so changed pairs are updated and withdrawn ones deleted.
     """
     ledger = StayLedger(spark, root, block_size)
     pairs_path = ledger.path("readmissions")
@@ -116,26 +121,34 @@ def run_readmission_detection(
         inserted = ledger.add_admissions(admissions)
         changed = ledger.merge_discharges(discharges)
         known = ledger.admissions()
-        patients = (
-            inserted.select("patient_id")
-            .unionByName(changed.select("admission_id").join(known.select("admission_id", "patient_id"), "admission_id").select("patient_id"))
-            .distinct()
+        current = ledger.current_discharges()
+        stays = known.select("admission_id", "patient_id").join(current.select("admission_id", "discharge_at"), "admission_id")
+        arrivals = inserted.groupBy("patient_id").agg(F.min("admission_at").alias("first_new"))
+        near = (
+            stays.join(arrivals, "patient_id")
+            .filter(F.col("discharge_at") >= F.col("first_new") - F.make_dt_interval(F.lit(horizon_days)))
+            .select("admission_id")
+        )
+        own = inserted.select("admission_id").unionByName(changed.select("admission_id"))
+        affected = stays.join(own.unionByName(near).distinct(), "admission_id", "left_semi").checkpoint()
+        patients = affected.select("patient_id").distinct()
+        their_admissions = known.join(patients, "patient_id", "left_semi")
+        their_discharges = current.join(affected.select("admission_id"), "admission_id", "left_semi")
+        fresh = (
+            readmission_pairs(Tables(spark, frames={"admissions": their_admissions, "discharges": their_discharges}), stays=affected)
             .withColumn(PAIR_BLOCK, id_block("patient_id", patient_block_size))
+            .withColumn("active", F.lit(True))
             .checkpoint()
         )
-        their_admissions = known.join(patients.select("patient_id"), "patient_id", "left_semi")
-        their_discharges = ledger.current_discharges().join(their_admissions.select("admission_id"), "admission_id", "left_semi")
-        fresh = readmission_pairs(
-            Tables(spark, frames={"admissions": their_admissions, "discharges": their_discharges})
-        ).withColumn(PAIR_BLOCK, id_block("patient_id", patient_block_size)).withColumn("active", F.lit(True)).checkpoint()
+        touched = affected.select("admission_id", "patient_id", id_block("patient_id", patient_block_size).alias(PAIR_BLOCK))
 
-        def combine(existing, touched):
+        def combine(existing, updates):
             if existing is None:
                 return fresh
-            untouched = existing.join(touched.select("patient_id"), "patient_id", "left_anti")
-            return untouched.unionByName(fresh)
+            replaced = updates.select(F.col("admission_id").alias("previous_admission_id"))
+            return existing.join(replaced, "previous_admission_id", "left_anti").unionByName(fresh)
 
-        merge_partitions(spark, pairs_path, patients, PAIR_BLOCK, combine, deletes=True)
+        merge_partitions(spark, pairs_path, touched, PAIR_BLOCK, combine, deletes=True)
 
     stream = stay_events(spark, admissions_landing, discharges_landing, files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(apply), checkpoint)
