@@ -116,13 +116,6 @@ def where_date_between(df: DataFrame, column: str, date_from=None, date_to=None)
     return df
 
 
-def window_bounds(date_from, date_to, default_days: int, as_of=AS_OF) -> tuple[dt.date, dt.date]:
-    """Resolve a reporting window: date_to defaults to as_of, date_from to date_to - default_days."""
-    end = as_date(date_to) if date_to is not None else as_date(as_of)
-    start = as_date(date_from) if date_from is not None else as_date(as_of) - dt.timedelta(days=default_days)
-    return start, end
-
-
 def null_to_zero(value: "Column | str") -> Column:
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(value, F.lit(0.0))
