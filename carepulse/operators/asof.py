@@ -41,18 +41,22 @@ def _event_stream(admissions: DataFrame, stays: DataFrame) -> DataFrame:
 
 def _carries(spark, ranged: DataFrame) -> DataFrame:
     """Per partition: the first two admissions of its last patient found in later partitions."""
-    ends = ranged.groupBy("pid").agg(F.min("patient_id").alias("first_patient"), F.max("patient_id").alias("last_patient"))
-    admissions = ranged.filter(F.col("kind") == 0).join(
-        ends.select("pid", F.col("first_patient").alias("patient_id")), ["pid", "patient_id"]
+    admission = F.when(F.col("kind") == 0, F.struct("patient_id", "ts", "event_id"))
+    ends = ranged.groupBy("pid").agg(
+        F.min("patient_id").alias("first_patient"), F.max("patient_id").alias("last_patient"), F.min(admission).alias("m1")
     )
-    first = admissions.groupBy("pid").agg(F.min(F.struct("ts", "event_id")).alias("a1"))
-    second = (
-        admissions.join(first, "pid")
-        .filter(F.struct("ts", "event_id") > F.col("a1"))
+    # the partition's smallest admission belongs to its first patient only if that patient has one
+    firsts = ends.select("pid", F.when(F.col("m1.patient_id") == F.col("first_patient"), F.col("m1")).alias("m1"))
+    seconds = (
+        ranged.filter(F.col("kind") == 0)
+        .join(F.broadcast(firsts.filter(F.col("m1").isNotNull())), "pid")
+        .filter((F.col("patient_id") == F.col("m1.patient_id")) & (F.struct("patient_id", "ts", "event_id") > F.col("m1")))
         .groupBy("pid")
         .agg(F.min(F.struct("ts", "event_id")).alias("a2"))
     )
-    summary = ends.join(first, "pid", "left").join(second, "pid", "left").orderBy("pid").collect()
+    first = firsts.select("pid", F.struct(F.col("m1.ts").alias("ts"), F.col("m1.event_id").alias("event_id")).alias("a1"))
+    first = first.withColumn("a1", F.when(F.col("a1.event_id").isNotNull(), F.col("a1")))
+    summary = ends.join(first, "pid").join(seconds, "pid", "left").orderBy("pid").collect()
     rows, acc_patient, acc = [], None, []
     for part in reversed(summary):
         carry = acc if acc_patient == part["last_patient"] else []
