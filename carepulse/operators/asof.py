@@ -12,10 +12,10 @@ Plan, skew-proof for any patient size:
 2. Inside each partition, one linear window pass (newest first, ``last(..., ignorenulls)`` over
    ``unboundedPreceding .. -1``) finds every event's nearest later admission; a second pass carries the
    admission that follows that one, used when a stay's own admission lies after its discharge.
-3. A stay whose patient continues into later partitions may find its next admission there. One summary
-   row per partition (first and last patient, first two admissions of its first patient) is reduced in
-   a loop over the partitions, newest first, into each partition's carry: the first two admissions of
-   its last patient in later partitions. The carry table has one row per partition and is broadcast.
+3. A stay whose patient continues into later partitions may find its next admission there. Each
+   partition's carry, the first two admissions of its last patient in later partitions, comes from a
+   window over a table of at most three rows per partition; the carry table has one row per partition
+   and is broadcast.
 """
 
 from __future__ import annotations
@@ -39,36 +39,47 @@ def _event_stream(admissions: DataFrame, stays: DataFrame) -> DataFrame:
     return admission_events.unionByName(discharge_events)
 
 
-def _carries(spark, ranged: DataFrame) -> DataFrame:
-    """Per partition: the first two admissions of its last patient found in later partitions."""
+def _carries(ranged: DataFrame) -> DataFrame:
+    """Per partition: the first two admissions of its last patient found in later partitions.
+
+    Partitions are ranges of (patient, time), so every partition after ``p`` that starts with the last
+    patient of ``p`` holds more of that patient. Each partition offers the first two admissions of its
+    first patient; each partition also asks, for its last patient, for the nearest two offers of later
+    partitions. Offers and asks form a table of at most three rows per partition, answered by a window
+    per patient: the size is bounded by the partition count, not by the data.
+    """
     admission = F.when(F.col("kind") == 0, F.struct("patient_id", "ts", "event_id"))
     ends = ranged.groupBy("pid").agg(
         F.min("patient_id").alias("first_patient"), F.max("patient_id").alias("last_patient"), F.min(admission).alias("m1")
     )
     # the partition's smallest admission belongs to its first patient only if that patient has one
-    firsts = ends.select("pid", F.when(F.col("m1.patient_id") == F.col("first_patient"), F.col("m1")).alias("m1"))
+    firsts = ends.filter(F.col("m1.patient_id") == F.col("first_patient")).select("pid", "m1")
     seconds = (
         ranged.filter(F.col("kind") == 0)
-        .join(F.broadcast(firsts.filter(F.col("m1").isNotNull())), "pid")
+        .join(F.broadcast(firsts), "pid")
         .filter((F.col("patient_id") == F.col("m1.patient_id")) & (F.struct("patient_id", "ts", "event_id") > F.col("m1")))
         .groupBy("pid")
         .agg(F.min(F.struct("ts", "event_id")).alias("a2"))
     )
-    first = firsts.select("pid", F.struct(F.col("m1.ts").alias("ts"), F.col("m1.event_id").alias("event_id")).alias("a1"))
-    first = first.withColumn("a1", F.when(F.col("a1.event_id").isNotNull(), F.col("a1")))
-    summary = ends.join(first, "pid").join(seconds, "pid", "left").orderBy("pid").collect()
-    rows, acc_patient, acc = [], None, []
-    for part in reversed(summary):
-        carry = acc if acc_patient == part["last_patient"] else []
-        pad = carry + [None, None]
-        rows.append((part["pid"], part["last_patient"], pad[0], pad[1]))
-        own = [a for a in (part["a1"], part["a2"]) if a is not None]
-        if part["first_patient"] == part["last_patient"]:
-            own = own + carry
-        acc_patient, acc = part["first_patient"], own[:2]
-    schema = "pid int, carry_patient long, c1 struct<ts: timestamp, event_id: long>, c2 struct<ts: timestamp, event_id: long>"
-    return spark.createDataFrame(
-        [(p, x, tuple(c1) if c1 else None, tuple(c2) if c2 else None) for p, x, c1, c2 in rows], schema
+    first_two = firsts.join(seconds, "pid", "left").select(
+        "pid", F.col("m1.patient_id").alias("patient_id"),
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("n"), F.struct(F.col("m1.ts").alias("ts"), F.col("m1.event_id").alias("event_id")).alias("adm")),
+            F.struct(F.lit(2).alias("n"), F.col("a2").alias("adm")),
+        )).alias("o"),
+    )
+    offers = first_two.filter(F.col("o.adm").isNotNull()).select("pid", "patient_id", "o.n", "o.adm")
+    asks = ends.select(
+        "pid", F.col("last_patient").alias("patient_id"), F.lit(3).alias("n"),
+        F.lit(None).cast("struct<ts: timestamp, event_id: bigint>").alias("adm"),
+    )
+    later = Window.partitionBy("patient_id").orderBy(F.col("pid").desc(), F.col("n").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    rows = offers.unionByName(asks).withColumn("next_adm", F.last("adm", ignorenulls=True).over(later))
+    nearest = F.last(F.when(F.col("adm").isNotNull(), F.struct("adm", "next_adm")), ignorenulls=True).over(later)
+    return rows.withColumn("c", nearest).filter(F.col("n") == 3).select(
+        "pid", F.col("patient_id").alias("carry_patient"), F.col("c.adm").alias("c1"), F.col("c.next_adm").alias("c2")
     )
 
 
@@ -93,7 +104,7 @@ def next_admission_within(
         .withColumn("pid", F.spark_partition_id())
         .checkpoint()
     )
-    carries = _carries(spark, ranged)
+    carries = _carries(ranged)
 
     newest_first = (
         Window.partitionBy("pid")
