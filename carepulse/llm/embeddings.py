@@ -60,6 +60,17 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def apart(units: np.ndarray, most: float = 0.7) -> np.ndarray:
+    """The vectors that are not within a cosine of ``most`` of an earlier one kept, so that a crowd has one centre."""
+    kept = np.empty_like(units)
+    n = 0
+    for unit in units:
+        if not n or (kept[:n] @ unit).max() < most:
+            kept[n] = unit
+            n += 1
+    return kept[:n]
+
+
 def compare_tile(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links within a pair of tiles: per vector how many rows it is linked to, and ties that keep linked vectors together.
 
@@ -150,7 +161,7 @@ def _links(groups: DataFrame, threshold: float, visits: int, seed: int) -> DataF
     sample = groups.orderBy(F.xxhash64(F.lit(seed), "id")).limit(cells).select("vector").toPandas()["vector"]
     centres: dict[int, np.ndarray] = {}
     for size in {len(v) for v in sample}:
-        centres[size] = _units(pd.Series([v for v in sample if len(v) == size])).astype(np.float32)
+        centres[size] = apart(_units(pd.Series([v for v in sample if len(v) == size])).astype(np.float32))
     shared = spark.sparkContext.broadcast(centres)
 
     @F.pandas_udf("array<int>")
