@@ -20,8 +20,8 @@ def test_mixture_has_the_target_weights_everywhere(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mix_sources(docs, max_repetition=3.0).toPandas()
     assert set(mixed.doc_id) == set(range(3600))
-    reads = mixed.groupby("source").size() / {"big": 3000, "small": 600}
-    assert reads["big"] == pytest.approx(1, abs=0.01) and reads["small"] == pytest.approx(3, rel=0.02)
+    reads = mixed.groupby("source").size()
+    assert reads["big"] == 3000 and reads["small"] == pytest.approx(1800, rel=0.02)
     weight = mixed.drop_duplicates("source").set_index("source").mix_weight
     assert mixed.mix_position.between(0, 1).all()
     for low in (0.0, 0.25, 0.5, 0.75):

@@ -15,7 +15,8 @@ def prose(rng, words=120):
 
 def test_counts():
     assert text_counts("") == (0, 0, 0, 0, 0)
-    assert text_counts("a b ü\n \n#x\na b ü\n#x\n#x") == (7, 13, 3, 3, 7 - 1)
+    assert text_counts("a b ü\n \n#x\na b ü\n#x\n#x") == (9, 12, 3, 3, 8)
+    assert text_counts("a\u00a0b c") == (2, 4, 0, 0, 0)  # only ASCII white space parts words
     assert text_counts("r r r r s") == (5, 5, 0, 0, 4)
 
 
