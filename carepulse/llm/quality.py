@@ -132,10 +132,14 @@ class CharacterModel:
     def surprise(self) -> np.ndarray:
         """Minus the log probability of every possible n-gram, for lookup by number."""
         if not hasattr(self, "_surprise"):
-            table = np.empty(CLASSES**ORDER, np.float32)
-            for at in range(0, len(table), 1 << 20):
-                table[at : at + (1 << 20)] = -np.log(self.probability(np.arange(at, at + (1 << 20))))
-            self._surprise = table
+            table = np.full(CLASSES, self.unseen, np.float32)
+            table[self.grams[0]] = self.scores[0]
+            for k in range(1, ORDER):
+                spare = np.ones(CLASSES**k, np.float32)
+                spare[self.grams[k - 1]] = self.backoff[k - 1]
+                table = (spare.reshape(CLASSES, -1, 1) * table.reshape(1, -1, CLASSES)).ravel()
+                table[self.grams[k]] = self.scores[k]
+            self._surprise = -np.log(table)
         return self._surprise
 
     def log_perplexity(self, texts: list[str]) -> np.ndarray:
