@@ -27,6 +27,8 @@ def test_model_is_a_distribution_and_favours_what_it_saw():
     model = CharacterModel.fit(np.array(list(seen)), np.array(list(seen.values())))
     for context in (*(c // CLASSES for c in list(seen)[:20]), 12345):
         assert model.probability(context * CLASSES + np.arange(CLASSES)).sum() == pytest.approx(1, abs=1e-5)
+    codes = np.arange(0, CLASSES**4, 9973)
+    assert np.allclose(model.surprise()[codes], -np.log(model.probability(codes)), rtol=1e-4)
     usual, odd = model.log_perplexity([prose(rng), "zq xj qqk vvz jx kz"])
     assert usual < odd
 
