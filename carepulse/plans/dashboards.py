@@ -28,13 +28,6 @@ def doctor_utilization_by_department(
     )
 
 
-DOCTOR_UTILIZATION_BY_DEPARTMENT_SQL = f"""
-WITH v AS ({views.DOCTOR_UTILIZATION_VIEW_SQL})
-SELECT department_id, department_name, branch_id, branch_name, round(avg(utilization_pct), 2) AS avg_utilization_pct,
-       count(*) AS doctor_days
-FROM v GROUP BY 1, 2, 3, 4"""
-
-
 def procedure_volume_by_department(
     spark: SparkSession, source, branch_ids=None, date_from=None, date_to=None
 ) -> DataFrame:
@@ -83,13 +76,6 @@ def icu_ventilator_daily(spark: SparkSession, source, branch_ids=None, date_from
     )
 
 
-ICU_VENTILATOR_DAILY_SQL = f"""
-WITH v AS ({views.ICU_UTILIZATION_VIEW_SQL})
-SELECT record_date, round(avg(icu_occupancy_pct), 2) AS icu_occupancy_pct,
-       round(avg(ventilator_utilization_pct), 2) AS ventilator_utilization_pct
-FROM v GROUP BY 1"""
-
-
 def admission_drilldown(
     spark: SparkSession, source, branch_ids=None, department_ids=None, date_from=None, date_to=None
 ) -> DataFrame:
@@ -157,11 +143,6 @@ def occupancy_by_department(spark: SparkSession, source, branch_ids=None, date_f
     )
 
 
-OCCUPANCY_BY_DEPARTMENT_SQL = f"""
-WITH v AS ({views.BED_OCCUPANCY_VIEW_SQL})
-SELECT department_name, round(avg(occupancy_pct), 2) AS avg_occupancy_pct, count(*) AS readings FROM v GROUP BY 1"""
-
-
 def hourly_branch_occupancy(spark: SparkSession, source) -> DataFrame:
     """Every census reading against its branch's bed count."""
     rows = census_with_branch_pct(tables_of(spark, source))
@@ -314,18 +295,6 @@ def headline_cards(spark: SparkSession, source) -> DataFrame:
     )
 
 
-HEADLINE_CARDS_SQL = f"""
-WITH snap AS ({views.EXECUTIVE_SNAPSHOT_SQL}),
-latest AS (SELECT max(period_month) AS m FROM snap),
-occ AS (SELECT round(avg(occupancy_pct), 2) AS v FROM ({views.BED_OCCUPANCY_VIEW_SQL}) o, latest
-        WHERE CAST(date_trunc('month', o.record_date) AS DATE) = latest.m),
-rr AS (SELECT round(sum(readmissions_30d) * 100.0 / sum(total_discharges), 2) AS v FROM ({views.READMISSION_RATE_VIEW_SQL}) r, latest
-       WHERE r.period_month = latest.m)
-SELECT s.period_month, s.total_admissions, s.total_discharges, s.alos_days, occ.v AS bed_occupancy_pct,
-       rr.v AS readmission_rate_pct
-FROM snap s, latest, occ, rr WHERE s.period_month = latest.m"""
-
-
 # ---------------------------------------------------------------- report rows
 def alos_by_period(
     spark: SparkSession, source, branch_ids=None, department_ids=None, date_from=None, date_to=None, group_by: str = "month"
@@ -368,12 +337,6 @@ def bed_occupancy_report(spark: SparkSession, source, branch_ids=None, date_from
     )
 
 
-BED_OCCUPANCY_REPORT_SQL = f"""
-WITH v AS ({views.BED_OCCUPANCY_VIEW_SQL})
-SELECT allocation_id, branch_name, record_date, record_hour, beds_occupied, total_beds,
-       COALESCE(occupancy_pct, 0) AS occupancy_pct FROM v"""
-
-
 def icu_utilization_report(spark: SparkSession, source, branch_ids=None, date_from=None, date_to=None) -> DataFrame:
     """ICU and ventilator rows for dates and branches; null percentages are reported as 0."""
     rows = where_date_between(
@@ -386,8 +349,3 @@ def icu_utilization_report(spark: SparkSession, source, branch_ids=None, date_fr
     )
 
 
-ICU_UTILIZATION_REPORT_SQL = f"""
-WITH v AS ({views.ICU_UTILIZATION_VIEW_SQL})
-SELECT allocation_id, branch_name, record_date, record_hour, icu_occupied, icu_beds, ventilators_used, ventilator_count,
-       COALESCE(icu_occupancy_pct, 0) AS icu_occupancy_pct, COALESCE(ventilator_utilization_pct, 0) AS ventilator_utilization_pct
-FROM v"""

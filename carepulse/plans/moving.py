@@ -179,5 +179,8 @@ def icu_demand_forecast(
         "branch_id", "forecast_date", icu.alias("predicted_icu_occupied"), "icu_beds",
         pct(icu, "icu_beds").alias("predicted_icu_pct"), vent.alias("predicted_ventilators_used"), "ventilator_count",
         pct(vent, "ventilator_count").alias("predicted_ventilator_pct"),
-        ((icu >= F.col("icu_beds")) | (vent >= F.col("ventilator_count"))).alias("shortage_risk"), "training_days",
+        (
+            ((F.col("icu_beds") > 0) & (icu >= F.col("icu_beds")))
+            | ((F.col("ventilator_count") > 0) & (vent >= F.col("ventilator_count")))
+        ).alias("shortage_risk"), "training_days",
     )

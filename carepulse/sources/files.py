@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Texts come back as they were: outer spaces, quotes and line breaks kept, quotes doubled inside a value.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: A bare empty field is null and a quoted one an empty text, so null needs a stand-in that no field holds.
+CSV_READ = {**CSV_WRITE, "multiLine": True, "nullValue": "\u0000"}
+
 
 def write_csv(df: DataFrame, path: str, order=None) -> DataFrame:
     """Write ``df`` as one CSV file with a header under folder ``path`` and return the file read back.
@@ -13,8 +18,8 @@ def write_csv(df: DataFrame, path: str, order=None) -> DataFrame:
     sort expressions) when given. A rerun replaces the file.
     """
     rows = df.orderBy(*order) if order else df
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    rows.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_READ).csv(path)
 
 
 def write_dataset(df: DataFrame, path: str) -> DataFrame:

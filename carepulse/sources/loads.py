@@ -96,7 +96,8 @@ def append_with_serial_keys(
     ``batch`` has the admission columns without ``admission_id`` (plus optional extra ordering columns
     named in ``order``); ``batch_discharges`` has the discharge columns without ``admission_id`` and
     carries ``natural_key`` to find its admission. Admissions whose natural key is already in the table
-    are skipped, so a batch loaded twice is not appended twice.
+    are skipped, so a batch loaded twice is not appended twice. Their discharges are looked for all the same:
+    a load that stopped after writing the admissions is completed by running it again.
 
     Ids are M + 1, M + 2, ... in ``order``: the batch is range-sorted across partitions, each partition
     numbers its rows, and each partition's offset is the row count of the partitions before it (one small
@@ -123,10 +124,15 @@ def append_with_serial_keys(
     )
     new_admissions = keyed.select("admission_id", *columns).checkpoint()
     discharges = spark.read.parquet(discharges_path)
-    attached = batch_discharges.join(
-        new_admissions.select("admission_id", *natural_key), list(natural_key)
-    ).select(*discharges.columns).checkpoint()
     new_admissions.write.mode("append").parquet(admissions_path)
+    appended = spark.read.parquet(admissions_path).select("admission_id", *natural_key)
+    attached = (
+        batch_discharges.join(appended, list(natural_key))
+        .select(*discharges.columns)
+        .join(discharges.select("admission_id", "discharge_id"), ["admission_id", "discharge_id"], "left_anti")
+        .select(*discharges.columns)
+        .checkpoint()
+    )
     attached.write.mode("append").parquet(discharges_path)
     per_admission = attached.groupBy("admission_id").agg(F.count("*").alias("discharge_rows"))
     return new_admissions.join(per_admission, "admission_id", "left").select(

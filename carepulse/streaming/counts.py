@@ -1,10 +1,8 @@
-"""Continuously maintained admission counts and census alerts, with Structured Streaming state.
+"""Admission counts and census alerts, kept up to date from feeds whose rows may be late or sent again.
 
-Both jobs drop redelivered rows by key with a watermark on ``created_at`` (feeds arrive in created_at
-order, so only replays fall behind it; a replay older than the watermark is dropped as late instead of
-being counted twice), aggregate in update mode, and merge the changed groups into a table partitioned
-by month. Late rows for an old day simply update that day's group: the aggregation itself keeps no
-watermark, its state is one row per (branch, day).
+Each job keeps the rows it has seen in a table keyed by their ids and partitioned by month. A micro-batch adds
+its new rows, then computes the branch-days it touches anew from that table and merges them into the result. So
+a row counts once, whatever its age, and repeating a batch after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -14,78 +12,78 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import pct
 from carepulse.streaming.feeds import feed_stream, run_until_drained
-from carepulse.streaming.tables import merge_partitions, read_table
+from carepulse.streaming.tables import append_if_absent, merge_partitions, read_table, touched_blocks
 
 
-def admission_count_updates(admissions: DataFrame, replay_window: str = "30 days") -> DataFrame:
-    """Streaming (branch_id, admission_date, admissions) with distinct admission ids per group."""
-    once = admissions.withWatermark("created_at", replay_window).dropDuplicatesWithinWatermark(["admission_id"])
-    return once.groupBy("branch_id", F.to_date("admission_at").alias("admission_date")).agg(
-        F.count("*").alias("admissions")
-    )
+def touched_days(spark: SparkSession, path: str, batch: DataFrame, key: str, day: str) -> DataFrame:
+    """Add ``batch`` to the rows seen at ``path``; return all rows of the branch-days it touches."""
+    batch = batch.withColumn("month", F.trunc(day, "month")).checkpoint()
+    append_if_absent(spark, path, batch, [key], "month")
+    seen = read_table(spark, path)
+    if seen is None:
+        return batch
+    days = batch.select("branch_id", day).distinct()
+    return seen.filter(F.col("month").isin(touched_blocks(batch, "month"))).join(days, ["branch_id", day], "left_semi")
 
 
 def run_admission_counts(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int | None = None,
-    replay_window: str = "30 days",
+    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Drain the admissions landing folder into the counts table at ``target``; returns the table."""
-    updates = admission_count_updates(feed_stream(spark, "admissions", landing, files_per_trigger), replay_window)
+    """Drain the admissions landing folder into the counts table at ``target``; returns the table.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        def combine(existing, changed):
-            if existing is None:
-                return changed
-            return existing.join(changed.select("branch_id", "admission_date"), ["branch_id", "admission_date"], "left_anti").unionByName(changed)
-
-        merge_partitions(spark, target, batch.withColumn("month", F.trunc("admission_date", "month")), "month", combine)
+    ``<target>_seen`` holds the ids that were counted.
+    """
 
-    run_until_drained(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    table = read_table(spark, target)
-    return table.select("branch_id", "admission_date", "admissions") if table is not None else updates.sparkSession.createDataFrame(
-        [], "branch_id bigint, admission_date date, admissions bigint"
-    )
+    def combine(existing, changed):
+        if existing is None:
+            return changed
+        return existing.join(changed, ["branch_id", "admission_date"], "left_anti").unionByName(changed)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("admission_id", "branch_id", F.to_date("admission_at").alias("admission_date"))
+        counted = touched_days(spark, f"{target}_seen", rows, "admission_id", "admission_date")
+        counts = counted.groupBy("branch_id", "admission_date", "month").agg(F.count("*").alias("admissions"))
+        merge_partitions(spark, target, counts, "month", combine)
 
-def census_alert_updates(census: DataFrame, branches: DataFrame, replay_window: str = "30 days") -> DataFrame:
-    """Streaming per (branch_id, record_date): sum and count of row percentages of branch beds."""
-    once = census.withWatermark("created_at", replay_window).dropDuplicatesWithinWatermark(["allocation_id"])
-    rows = once.join(branches.select("branch_id", "bed_count"), "branch_id")
-    share = pct("beds_occupied", "bed_count")
-    return rows.groupBy("branch_id", "record_date").agg(F.sum(share).alias("pct_sum"), F.count(share).alias("pct_n"))
+    run_until_drained(feed_stream(spark, "admissions", landing, files_per_trigger).writeStream.foreachBatch(upsert), checkpoint)
+    table = read_table(spark, target)
+    if table is None:
+        return spark.createDataFrame([], "branch_id bigint, admission_date date, admissions bigint")
+    return table.select("branch_id", "admission_date", "admissions")
 
 
 def run_census_alerts(
     spark: SparkSession, landing: str, branches: DataFrame, target: str, checkpoint: str, threshold: float = 85,
-    files_per_trigger: int | None = None, replay_window: str = "30 days",
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain the alert table: a branch-day is listed while its mean occupancy is >= threshold.
 
     The table holds one row per alerting branch-day; when a branch-day's mean falls below the threshold
-    its row is deleted (a month left without alerts keeps an inactive marker row). The returned
-    DataFrame lists the alerts.
+    its row is deleted (a month left without alerts keeps an inactive marker row). ``<target>_seen`` holds
+    the readings that were counted. The returned DataFrame lists the alerts.
     """
-    updates = census_alert_updates(feed_stream(spark, "resource_allocation", landing, files_per_trigger), branches, replay_window)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "branch_id", "record_date", (F.col("pct_sum") / F.nullif("pct_n", F.lit(0))).alias("value_pct"),
-            F.trunc("record_date", "month").alias("month"),
+    def combine(existing, groups):
+        current = groups.filter(F.col("value_pct") >= threshold).select(
+            "branch_id", "record_date", "value_pct", F.lit(float(threshold)).alias("threshold_pct"),
+            F.lit(True).alias("active"), "month",
         )
+        if existing is None:
+            return current
+        return existing.join(groups, ["branch_id", "record_date"], "left_anti").unionByName(current)
 
-        def combine(existing, groups):
-            current = groups.filter(F.col("value_pct") >= threshold).select(
-                "branch_id", "record_date", "value_pct", F.lit(float(threshold)).alias("threshold_pct"),
-                F.lit(True).alias("active"), "month",
-            )
-            if existing is None:
-                return current
-            kept = existing.join(groups.select("branch_id", "record_date"), ["branch_id", "record_date"], "left_anti")
-            return kept.unionByName(current)
-
-        merge_partitions(spark, target, changed, "month", combine, deletes=True)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("allocation_id", "branch_id", "record_date", "beds_occupied")
+        readings = touched_days(spark, f"{target}_seen", rows, "allocation_id", "record_date")
+        days = (
+            readings.join(branches.select("branch_id", "bed_count"), "branch_id")
+            .groupBy("branch_id", "record_date", "month")
+            .agg(F.avg(pct("beds_occupied", "bed_count")).alias("value_pct"))
+        )
+        merge_partitions(spark, target, days, "month", combine, deletes=True)
 
-    run_until_drained(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    stream = feed_stream(spark, "resource_allocation", landing, files_per_trigger)
+    run_until_drained(stream.writeStream.foreachBatch(upsert), checkpoint)
     table = read_table(spark, target)
     if table is None:
         return spark.createDataFrame([], "branch_id bigint, record_date date, value_pct double, threshold_pct double")

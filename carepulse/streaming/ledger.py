@@ -44,7 +44,8 @@ class StayLedger:
         """Merge discharge rows (corrections included); returns the rows that became current.
 
         Rows that lose (an older stored row replaced by a newer one, or an incoming row older than the
-        stored one) go to ``discharge_history`` with the time they were replaced.
+        stored one) go to ``discharge_history`` with the time they were replaced, before they leave the
+        current table.
         """
         incoming = rows.select(*DISCHARGE_COLUMNS).filter(F.col("admission_id").isNotNull()).dropDuplicates(["discharge_id"])
         incoming = incoming.withColumn(BLOCK, id_block("admission_id", self.block_size))
@@ -61,13 +62,12 @@ class StayLedger:
                 result["changed"] = current.checkpoint()
             else:
                 result["changed"] = current.join(existing.select("discharge_id"), "discharge_id", "left_anti").checkpoint()
-            result["losers"] = losers.checkpoint()
+            history = losers.select(*DISCHARGE_COLUMNS, F.lit(replaced_at).alias("replaced_at"), BLOCK)
+            append_if_absent(self.spark, self.path("discharge_history"), history, ["discharge_id"], BLOCK)
             return current
 
         merge_partitions(self.spark, self.path("current_discharges"), incoming, BLOCK, combine)
-        history = result["losers"].select(*DISCHARGE_COLUMNS, F.lit(replaced_at).alias("replaced_at"), BLOCK)
-        append_if_absent(self.spark, self.path("discharge_history"), history, ["discharge_id"], BLOCK)
-        return result["changed"]
+        return result.get("changed", incoming.limit(0))
 
     def current_discharges(self) -> DataFrame:
         table = self.table("current_discharges")

@@ -70,8 +70,7 @@ def run_stay_load(
         admissions, discharges = _split(batch)
         inserted = ledger.add_admissions(admissions)
         changed = ledger.merge_discharges(discharges)
-        affected = inserted.select("admission_id").unionByName(changed.select("admission_id"))
-        ledger.refresh_stays(affected)
+        ledger.refresh_stays(batch.select("admission_id"))  # all of them: a repeated batch inserts nothing new
         applied = inserted.select("created_at").unionByName(changed.select("created_at")).groupBy(
             F.to_date("created_at").alias("batch_date")
         ).agg(F.count("*").alias("rows_applied"))
@@ -118,18 +117,18 @@ def run_readmission_detection(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         admissions, discharges = _split(batch)
-        inserted = ledger.add_admissions(admissions)
-        changed = ledger.merge_discharges(discharges)
+        ledger.add_admissions(admissions)
+        ledger.merge_discharges(discharges)
         known = ledger.admissions()
         current = ledger.current_discharges()
         stays = known.select("admission_id", "patient_id").join(current.select("admission_id", "discharge_at"), "admission_id")
-        arrivals = inserted.groupBy("patient_id").agg(F.min("admission_at").alias("first_new"))
+        arrivals = admissions.groupBy("patient_id").agg(F.min("admission_at").alias("first_new"))
         near = (
             stays.join(arrivals, "patient_id")
             .filter(F.col("discharge_at") >= F.col("first_new") - F.make_dt_interval(F.lit(horizon_days)))
             .select("admission_id")
         )
-        own = inserted.select("admission_id").unionByName(changed.select("admission_id"))
+        own = batch.select("admission_id")  # all of them: a repeated batch inserts nothing new
         affected = stays.join(own.unionByName(near).distinct(), "admission_id", "left_semi").checkpoint()
         patients = affected.select("patient_id").distinct()
         their_admissions = known.join(patients, "patient_id", "left_semi")

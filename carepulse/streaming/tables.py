@@ -1,9 +1,9 @@
 """Keyed parquet tables that micro-batches merge into, one touched partition at a time.
 
 A table is partitioned by a block column derived from its key, so a merge reads and rewrites only the
-partitions its updates touch (dynamic partition overwrite). The merged partitions are checkpointed to
-the shared checkpoint folder before the overwrite, which also makes a merge safe to repeat: replaying a
-batch recomputes the same partitions from the same inputs.
+partitions its updates touch (dynamic partition overwrite). The merged partitions are first written
+beside the table, in ``<path>_pending``, and marked complete in ``<path>_state``. An overwrite that was
+stopped half-way is therefore finished by the next merge, before it reads the table.
 """
 
 from __future__ import annotations
@@ -16,13 +16,37 @@ from pyspark.sql.types import StructField, StructType
 from carepulse.session import checkpoint_root
 
 
+#: How Spark reports a table that was never written, or whose first write was stopped.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
+
+
+def _mark(spark: SparkSession, path: str, pending: bool) -> None:
+    spark.createDataFrame([(pending,)], "pending boolean").coalesce(1).write.mode("overwrite").parquet(f"{path}_state")
+
+
+def _overwrite(spark: SparkSession, path: str, block: str) -> None:
+    """Replace the partitions of ``path`` that the pending rows cover, and mark them as done."""
+    pending = spark.read.parquet(f"{path}_pending")
+    pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(block).parquet(path)
+    _mark(spark, path, False)
+
+
+def finish_overwrite(spark: SparkSession, path: str, block: str) -> None:
+    """Complete an overwrite that was stopped after its rows were pending."""
+    state = read_table(spark, f"{path}_state")
+    if state is not None and state.filter("pending").count():
+        _overwrite(spark, path, block)
 
 
 def touched_blocks(updates: DataFrame, block: str) -> list:
@@ -47,6 +71,7 @@ def merge_partitions(
     cannot remove a partition), which readers skip by filtering on ``active``.
     """
     checkpoint_root(spark)
+    finish_overwrite(spark, path, block)
     updates = updates.checkpoint()
     blocks = touched_blocks(updates, block)
     if not blocks:
@@ -67,12 +92,9 @@ def merge_partitions(
             ]
             nullable = StructType([StructField(f.name, f.dataType, True) for f in merged.schema.fields])
             merged = merged.unionByName(spark.createDataFrame(markers, nullable))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(block)
-        .parquet(path)
-    )
+    merged.write.mode("overwrite").parquet(f"{path}_pending")
+    _mark(spark, path, True)
+    _overwrite(spark, path, block)
     return merged
 
 

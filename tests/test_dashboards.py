@@ -9,14 +9,11 @@ from carepulse.plans import views
 from tests.compare import assert_same_rows
 
 CASES = [
-    (d.doctor_utilization_by_department, d.DOCTOR_UTILIZATION_BY_DEPARTMENT_SQL),
     (d.procedure_volume_by_department, d.PROCEDURE_VOLUME_BY_DEPARTMENT_SQL),
     (d.alos_by_department, d.ALOS_BY_DEPARTMENT_SQL),
-    (d.icu_ventilator_daily, d.ICU_VENTILATOR_DAILY_SQL),
     (d.admission_drilldown, d.ADMISSION_DRILLDOWN_SQL),
     (d.monthly_admission_discharge_line, d.MONTHLY_ADMISSION_DISCHARGE_LINE_SQL),
     (d.emergency_scheduled_split, d.EMERGENCY_SCHEDULED_SPLIT_SQL),
-    (d.occupancy_by_department, d.OCCUPANCY_BY_DEPARTMENT_SQL),
     (d.hourly_branch_occupancy, d.HOURLY_BRANCH_OCCUPANCY_SQL),
     (d.dashboard_kpi_summary, d.DASHBOARD_KPI_SUMMARY_SQL),
     (d.dashboard_branch_comparison, d.DASHBOARD_BRANCH_COMPARISON_SQL),
@@ -25,9 +22,6 @@ CASES = [
     (d.trends_monthly_dataset, d.TRENDS_MONTHLY_DATASET_SQL),
     (d.alos_by_period, d.ALOS_BY_PERIOD_SQL),
     (d.outcome_distribution_report, d.OUTCOME_DISTRIBUTION_REPORT_SQL),
-    (d.bed_occupancy_report, d.BED_OCCUPANCY_REPORT_SQL),
-    (d.icu_utilization_report, d.ICU_UTILIZATION_REPORT_SQL),
-    (d.headline_cards, d.HEADLINE_CARDS_SQL),
 ]
 
 

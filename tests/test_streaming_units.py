@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carepulse.sources.schemas import SCHEMAS
-from carepulse.streaming.counts import run_census_alerts
-from carepulse.streaming.stays import run_discharge_corrections, run_readmission_detection
+from carepulse.streaming import tables
+from carepulse.streaming.counts import run_admission_counts, run_census_alerts
+from carepulse.streaming.stays import run_discharge_corrections, run_readmission_detection, run_stay_load
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 9, tzinfo=UTC)
@@ -86,3 +89,59 @@ def test_discharge_corrections_keep_history(spark):
     history = spark.read.parquet(f"{root}/tables/discharge_history")
     assert [r.discharge_id for r in history.collect()] == [1]
     assert history.filter(F.col("replaced_at").isNull()).count() == 0
+
+
+def test_rows_count_once_however_late_they_are(spark):
+    root = tempfile.mkdtemp(prefix="late-stream-")
+    landing = f"{root}/landing"
+    run = lambda: sorted(tuple(r) for r in run_admission_counts(spark, landing, f"{root}/counts", f"{root}/ckpt").collect())
+    land(spark, landing, "admissions", [adm(1, 7, T0)], dt.date(2026, 3, 1))
+    assert run() == [(1, dt.date(2026, 3, 1), 1)]
+    old = T0 - dt.timedelta(days=100)
+    land(spark, landing, "admissions", [adm(2, 8, old), adm(1, 7, T0)], dt.date(2026, 3, 2))
+    assert run() == [(1, old.date(), 1), (1, dt.date(2026, 3, 1), 1)]
+    land(spark, landing, "admissions", [adm(2, 8, old), adm(3, 9, old)], dt.date(2026, 3, 3))
+    assert run() == [(1, old.date(), 2), (1, dt.date(2026, 3, 1), 1)]
+
+
+@pytest.mark.parametrize("step", [1, 2, 4, 6])
+def test_ledger_jobs_recover_from_a_stop_at_any_write(spark, monkeypatch, step):
+    root = tempfile.mkdtemp(prefix="stop-stream-")
+    a_land, d_land = f"{root}/landing/admissions", f"{root}/landing/discharges"
+    land(spark, a_land, "admissions", [adm(1, 7, T0), adm(2, 7, T0 + dt.timedelta(days=10))], dt.date(2026, 3, 20))
+    d_land_day = dt.date(2026, 3, 20)
+    land(spark, d_land, "discharges", [dis(1, 1, T0 + dt.timedelta(days=2), T0), dis(2, 1, T0 + dt.timedelta(days=3), T0 + dt.timedelta(days=1))], d_land_day)
+    jobs = {
+        "pairs": (lambda: run_readmission_detection(spark, a_land, d_land, f"{root}/pairs", f"{root}/ckpt-pairs"), [(1, 2, 7, 7)]),
+        "stays": (lambda: run_stay_load(spark, a_land, d_land, f"{root}/stays", f"{root}/ckpt-stays").select("admission_id", F.dayofmonth("discharge_at")), [(1, 4), (2, None)]),
+        "current": (lambda: run_discharge_corrections(spark, d_land, f"{root}/current", f"{root}/ckpt-current").select("discharge_id"), [(2,)]),
+    }
+    written = tables._overwrite
+    for run, expected in jobs.values():
+        steps = iter(range(1, 100))
+
+        def stopping(*args):
+            if next(steps) == step:
+                raise OSError("stopped for the test")
+            written(*args)
+
+        monkeypatch.setattr(tables, "_overwrite", stopping)
+        try:
+            run()
+        except StreamingQueryException:
+            pass
+        monkeypatch.setattr(tables, "_overwrite", written)
+        assert sorted(tuple(r) for r in run().collect()) == expected
+    history = spark.read.parquet(f"{root}/current/discharge_history")
+    assert [r.discharge_id for r in history.collect()] == [1]
+
+
+def test_batches_with_one_feed_alone(spark):
+    root = tempfile.mkdtemp(prefix="one-feed-")
+    a_land, d_land = f"{root}/landing/admissions", f"{root}/landing/discharges"
+    run = lambda: run_readmission_detection(spark, a_land, d_land, f"{root}/tables", f"{root}/ckpt").count()
+    land(spark, d_land, "discharges", [], dt.date(2026, 3, 1))
+    land(spark, a_land, "admissions", [adm(1, 7, T0), adm(2, 7, T0 + dt.timedelta(days=10))], dt.date(2026, 3, 1))
+    assert run() == 0
+    land(spark, d_land, "discharges", [dis(1, 1, T0 + dt.timedelta(days=3), T0)], dt.date(2026, 3, 4))
+    assert run() == 1

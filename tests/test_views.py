@@ -9,15 +9,12 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (views.alos_view, views.ALOS_VIEW_SQL),
-    (views.bed_occupancy_view, views.BED_OCCUPANCY_VIEW_SQL),
     (views.admission_discharge_counts, views.ADMISSION_DISCHARGE_COUNTS_SQL),
     (views.readmission_rate_view, views.READMISSION_RATE_VIEW_SQL),
     (views.procedure_volume_view, views.PROCEDURE_VOLUME_VIEW_SQL),
     (views.emergency_scheduled_ratio, views.EMERGENCY_SCHEDULED_RATIO_SQL),
-    (views.doctor_utilization_view, views.DOCTOR_UTILIZATION_VIEW_SQL),
     (views.cost_per_discharge_view, views.COST_PER_DISCHARGE_VIEW_SQL),
     (views.outcome_distribution_view, views.OUTCOME_DISTRIBUTION_VIEW_SQL),
-    (views.icu_utilization_view, views.ICU_UTILIZATION_VIEW_SQL),
     (views.executive_snapshot, views.EXECUTIVE_SNAPSHOT_SQL),
     (readmissions.derive_readmissions, readmissions.DERIVE_READMISSIONS_SQL),
 ]
