@@ -139,7 +139,8 @@ class CharacterModel:
                 spare[self.grams[k - 1]] = self.backoff[k - 1]
                 table = (spare.reshape(CLASSES, -1, 1) * table.reshape(1, -1, CLASSES)).ravel()
                 table[self.grams[k]] = self.scores[k]
-            self._surprise = -np.log(table)
+            np.log(table, out=table)
+            self._surprise = np.negative(table, out=table)
         return self._surprise
 
     def log_perplexity(self, texts: list[str]) -> np.ndarray:
@@ -221,7 +222,7 @@ def _scores(spark: SparkSession, model: CharacterModel | None) -> Column:
             rows += [(*text_counts(t), p) for t, p in zip(batch, shared.value.log_perplexity(batch))]
         return pd.DataFrame(rows, columns=[*COUNTS, "log_perplexity"])
 
-    return score("text")
+    return score.asNondeterministic()("text")  # else a filter on its result evaluates it once more
 
 
 def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:
