@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from carepulse.session import job_dir
 
 CRLF = "\r\n"
+_BLANK_LINES = re.compile(rb"[\r\n]*")
 INDEX = "file string, offset long, length long, record_id string, record_type string, target_uri string"
 RECORDS = "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
 
@@ -79,7 +80,8 @@ def write_archives(pages: DataFrame, out_dir: str, date: str = "2026-06-30T00:00
         F.lit(CRLF),
         F.col("block"),
     )
-    joined.withColumn("block", block).select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(out_dir)
+    streams = joined.withColumn("block", block).select(record.alias("value")).write.option("lineSep", CRLF * 2)
+    streams.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(out_dir)  # they are soon written anew
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -87,15 +89,18 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^(\w+):/(?!/)", r"\1:///", path)) if ":" in path else (fs.LocalFileSystem(), path)
 
 
-def inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """The contents of a gzip file of one or more members."""
+def inflated(chunks: Iterator[bytes], most: int = 1 << 22) -> Iterator[bytes]:
+    """The contents of a gzip file of one or more members, in pieces of up to ``most`` bytes."""
     engine = zlib.decompressobj(31)
     for chunk in chunks:
         while chunk:
-            yield engine.decompress(chunk)
-            chunk = engine.unused_data
+            piece = engine.decompress(chunk, most)
+            yield piece
+            chunk = engine.unused_data if engine.eof else engine.unconsumed_tail
             if engine.eof:
                 engine = zlib.decompressobj(31)
+            elif not chunk and len(piece) == most:  # zlib may hold more output than it has input left
+                yield from iter(lambda: engine.decompress(b"", most), b"")
 
 
 def split_records(data: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -104,7 +109,7 @@ def split_records(data: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes
     for piece in data:
         held += piece
         while len(held) >= need:
-            start = len(held) - len(held.lstrip(b"\r\n"))
+            start = _BLANK_LINES.match(held).end()
             end = held.find(b"\r\n\r\n", start)
             if end < 0:
                 need = len(held) + 1
