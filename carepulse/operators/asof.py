@@ -97,10 +97,10 @@ def next_admission_within(
     """
     spark = admissions.sparkSession
     checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    events = _event_stream(admissions, stays)
+    # without a number, adaptive execution merges small ranges, so that there are as many as the input needs
     ranged = (
-        _event_stream(admissions, stays)
-        .repartitionByRange(parts, *ORDER)
+        (events.repartitionByRange(partitions, *ORDER) if partitions else events.repartitionByRange(*ORDER))
         .withColumn("pid", F.spark_partition_id())
         .checkpoint()
     )

@@ -26,6 +26,11 @@ def current_discharges(discharges: DataFrame) -> DataFrame:
     )
 
 
+def of_admissions(records: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The ``records`` (discharges, procedures, bills) that belong to one of ``admissions``."""
+    return records.join(admissions.select("admission_id"), "admission_id", "left_semi")
+
+
 def stays(admissions: DataFrame, discharges: DataFrame, with_los: bool = True) -> DataFrame:
     """Admissions with their current discharge (inner join); ``los_days`` added when asked."""
     current = current_discharges(discharges).select("admission_id", "discharge_id", "discharge_at", "outcome_code")

@@ -70,9 +70,22 @@ def resource_alert_rows(
     )
 
 
-def resource_alerts(spark: SparkSession, source, branch_ids=None, days_ahead: int = 7, as_of=AS_OF) -> DataFrame:
-    """Branches whose 14-day mean bed, ICU or ventilator use crosses its threshold."""
-    return resource_alert_rows(tables_of(spark, source), branch_ids, as_of, days_ahead)
+def resource_alerts(
+    spark: SparkSession, source, branch_ids=None, days_ahead: int = 7, as_of=AS_OF, bed_threshold: float = 85,
+    utilization_threshold: float = 90,
+) -> DataFrame:
+    """Branches whose 14-day mean bed, ICU or ventilator use crosses its threshold.
+
+    ``utilization_threshold`` is for ICU beds and ventilators. Thresholds lie in 50..100 %, ``days_ahead`` in 1..30.
+    """
+    if not 1 <= days_ahead <= 30:
+        raise ValueError("days_ahead must lie in 1..30")
+    if not (50 <= bed_threshold <= 100 and 50 <= utilization_threshold <= 100):
+        raise ValueError("thresholds must lie in 50..100")
+    return resource_alert_rows(
+        tables_of(spark, source), branch_ids, as_of, days_ahead, bed_threshold,
+        icu_threshold=utilization_threshold, ventilator_threshold=utilization_threshold,
+    )
 
 
 RESOURCE_ALERTS_SQL = """

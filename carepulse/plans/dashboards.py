@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import AS_OF, null_to_zero, pct, round2, where_date_between, where_in
-from carepulse.operators.stays import stays as stays_of
+from carepulse.functions.exprs import AS_OF, null_to_zero, pct, round2, where_admitted_between, where_date_between, where_in
+from carepulse.operators.stays import of_admissions, stays as stays_of
 from carepulse.plans import views
 from carepulse.plans.readmissions import readmission_pairs
+from carepulse.plans.reports import reporting_period
 from carepulse.plans.sql_parts import STAYS_CTE
-from carepulse.plans.summary import filtered_admissions
+from carepulse.plans.summary import filtered_admissions, stored_stays
 from carepulse.plans.trends import branch_rows, census_with_branch_pct, default_window, department_rows
 from carepulse.sources.tables import tables_of
 
@@ -266,23 +267,23 @@ GROUP BY 1"""
 
 
 def headline_cards(spark: SparkSession, source) -> DataFrame:
-    """Big-number cards for the latest admission month of the executive snapshot.
+    """Big-number cards for the latest month with admissions that were discharged.
 
-    The latest month is a scalar subquery over the snapshot; census rows and stays are filtered to
-    that month before any join, and readmission pairs are derived only for the month's discharges.
+    The month is found first; its plain date bounds then cut census rows, admissions and discharges in their scans.
     """
     t = tables_of(spark, source)
-    snapshot = views.executive_snapshot(spark, t)
-    latest_month = snapshot.agg(F.max("period_month")).scalar()
-    latest = snapshot.filter(F.col("period_month") == latest_month)
-    occupancy = (
-        views.bed_occupancy_view(spark, t)
-        .filter(F.trunc("record_date", "month") == latest_month)
-        .agg(round2(F.avg("occupancy_pct")).alias("bed_occupancy_pct"))
-    )
-    month_stays = stays_of(t.admissions, t.discharges, with_los=False).filter(
-        F.trunc(F.to_date("discharge_at"), "month") == latest_month
-    ).join(t.hospital_branches.select("branch_id"), "branch_id")
+    newest = of_admissions(t.admissions, t.discharges).agg(F.to_date(F.max("admission_at"))).first()[0] or AS_OF
+    start, end = reporting_period(newest.year, newest.month)
+    admissions = filtered_admissions(t, None, None, start, end)
+    latest = views.executive_snapshot(spark, t.with_frames(admissions=admissions, discharges=of_admissions(t.discharges, admissions)))
+    occupancy = where_date_between(views.bed_occupancy_view(spark, t), "record_date", start, end).agg(
+        round2(F.avg("occupancy_pct")).alias("bed_occupancy_pct")
+    )
+    discharged = where_admitted_between(t.discharges, start, end, "discharge_at")
+    month_stays = stored_stays(
+        of_admissions(t.admissions, discharged).join(t.hospital_branches.select("branch_id"), "branch_id"), t
+    )
+    month_stays = where_admitted_between(month_stays, start, end, "discharge_at")  # a correction may have moved it
     flags = readmission_pairs(t, stays=month_stays).select(
         F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
     )

@@ -1,8 +1,7 @@
 """Data-quality report of the constraints the source schema declares.
 
-Per table there are two plans. Duplicates: rows are grouped by all columns (map-side combined, so
-verbatim copies collapse before the shuffle), then by the key column, then summed into one row; a hot
-key is spread over many tasks by the first grouping and combined map-side by the second. References
+Per table there are two plans. Duplicates: rows are counted by key, and only rows whose key occurs more
+than once are compared in full (both counts are map-side combined, so a hot key is spread over many tasks). References
 and ranges: one scan of the table left-joins the distinct key set of every parent it references (the
 planner broadcasts small parents and shuffles large ones) and counts misses and out-of-range values in
 one aggregate. Each table therefore scans once per plan, however many rules it has.
@@ -47,13 +46,12 @@ def _rows(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
 def duplicate_rules(name: str, table: DataFrame) -> DataFrame:
     """duplicate_key = rows - distinct key values; duplicate_row = rows - distinct whole rows."""
     key = KEYS[name]
-    copies = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    per_key = copies.groupBy(key).agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-    totals = per_key.agg(
-        (F.sum("rows") - F.count(key)).alias("duplicate_key"),
-        (F.sum("rows") - F.sum("distinct_rows")).alias("duplicate_row"),
-    )
-    return _rows(name, totals, ["duplicate_key", "duplicate_row"])
+    per_key = table.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("rows"))
+    keys = per_key.agg((F.sum("rows") - F.count("_key")).alias("duplicate_key"))
+    repeated = table.join(per_key.filter("rows > 1"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    copies = repeated.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    rows = copies.agg((F.sum("copies") - F.count("*")).alias("duplicate_row"))
+    return _rows(name, keys, ["duplicate_key"]).unionByName(_rows(name, rows, ["duplicate_row"]))
 
 
 def reference_rules(name: str, t: Tables) -> DataFrame | None:

@@ -51,13 +51,13 @@ def readmission_pairs(t: Tables, max_days: int = 30, stays: DataFrame | None = N
     ).filter(F.col("days_since_discharge").between(1, max_days))
 
 
-def write_readmissions(t: Tables, path: str) -> Tables:
-    """Derive the pairs once, write them to ``path`` and return ``t`` reading them from there.
+def write_readmissions(t: Tables, path: str, stays: DataFrame | None = None) -> Tables:
+    """Derive the pairs once, of all stays or of ``stays``, write them to ``path`` and return ``t`` reading them from there.
 
     Jobs with several sections call this first: every later section reads the written table (short
     lineage, nothing recomputed after a lost executor) instead of deriving the pairs again.
     """
-    readmission_pairs(t).write.mode("overwrite").parquet(path)
+    readmission_pairs(t, stays=stays).write.mode("overwrite").parquet(path)
     return t.with_frames(readmissions=t.spark.read.parquet(path))
 
 

@@ -16,7 +16,7 @@ from carepulse.functions.exprs import AS_OF, as_date
 from carepulse.plans import views
 from carepulse.plans.alerts import bottleneck_rows, resource_alert_rows
 from carepulse.plans.readmissions import write_readmissions
-from carepulse.plans.summary import kpi_row
+from carepulse.plans.summary import filtered_admissions, kpi_row, stored_stays
 from carepulse.plans.trends import branch_comparison, default_window, department_comparison, trends
 from carepulse.session import job_dir
 from carepulse.sources.files import write_csv, write_dataset
@@ -78,7 +78,8 @@ def monthly_performance_report(
     """KPI summary, monthly trends and branch comparison of one period, each written as its own dataset."""
     start, end = default_window(date_from, date_to, 365, as_of)
     root = job_dir(spark, "monthly_performance_report", out_dir)
-    t = write_readmissions(tables_of(spark, source), f"{root}/_work/readmissions")
+    t = tables_of(spark, source)
+    t = write_readmissions(t, f"{root}/_work/readmissions", stored_stays(filtered_admissions(t, None, None, start, end), t))
     sections = {
         "KPI Summary": ("kpi_summary", kpi_row(t, branch_ids, None, start, end)),
         "Monthly Trends": ("monthly_trends", trends(t, "monthly", branch_ids, None, start, end)),
@@ -106,7 +107,8 @@ def monthly_summary_report(
     """KPIs, monthly trends, branch comparison, resource alerts and bottlenecks of a reporting period."""
     start, end = reporting_period(year, month, as_of)
     root = job_dir(spark, "monthly_summary_report", out_dir) + f"/period={start.isoformat()}_{end.isoformat()}"
-    t = write_readmissions(tables_of(spark, source), f"{root}/_work/readmissions")
+    t = tables_of(spark, source)
+    t = write_readmissions(t, f"{root}/_work/readmissions", stored_stays(filtered_admissions(t, None, None, start, end), t))
     sections = {
         "kpis": kpi_row(t, branch_ids, None, start, end),
         "monthly_trends": trends(t, "monthly", branch_ids, None, start, end),

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import AS_OF, as_date, pct, round2, where_admitted_between, where_date_between, where_in
-from carepulse.operators.stays import stays as stays_of
+from carepulse.operators.stays import of_admissions, stays as stays_of
 from carepulse.plans.readmissions import readmission_pairs
 from carepulse.plans.sql_parts import READMISSIONS_CTE
-from carepulse.plans.views import bills_per_admission, is_emergency, is_scheduled, procedure_records
+from carepulse.plans.views import bills_per_admission, is_emergency, is_scheduled
+from carepulse.session import checkpoint_root
 from carepulse.sources.tables import Tables, tables_of
 
 KPI_COLUMNS = (
@@ -34,9 +35,19 @@ def filtered_admissions(t: Tables, branch_ids=None, department_ids=None, date_fr
     return where_admitted_between(adm, date_from, date_to)
 
 
+def stored_stays(admissions: DataFrame, t: Tables) -> DataFrame:
+    """Stays of ``admissions``, computed once and kept in the checkpoint folder.
+
+    Discharges of other admissions are left out before they are ranked.
+    """
+    checkpoint_root(t.spark)
+    narrow = admissions.select("admission_id", "patient_id", "admission_type", "admission_at")
+    return stays_of(narrow, of_admissions(t.discharges, admissions)).checkpoint()
+
+
 def kpi_row(t: Tables, branch_ids=None, department_ids=None, date_from=None, date_to=None) -> DataFrame:
     admissions = filtered_admissions(t, branch_ids, department_ids, date_from, date_to)
-    window_stays = stays_of(admissions, t.discharges)
+    window_stays = stored_stays(admissions, t)
     flags = readmission_pairs(t, stays=window_stays).select(
         F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
     )
@@ -48,9 +59,10 @@ def kpi_row(t: Tables, branch_ids=None, department_ids=None, date_from=None, dat
             F.coalesce("readm", F.lit(0)).alias("readm"),
         )
     )
-    ids = admissions.select("admission_id")
-    procedures = procedure_records(t.procedures.select("admission_id", "procedure_record_id"), ids, "left_semi").select(
-        F.lit("procedure").alias("kind")
+    procedures = (
+        of_admissions(t.procedures.select("admission_id", "procedure_record_id"), admissions)
+        .dropDuplicates(["procedure_record_id"])  # not by admission, so that a busy one can be split in the join
+        .select(F.lit("procedure").alias("kind"))
     )
     census = where_date_between(where_in(t.resource_allocation, "branch_id", branch_ids), "record_date", date_from, date_to)
     census = census.join(t.hospital_branches.select("branch_id", "bed_count"), "branch_id").select(
@@ -63,9 +75,7 @@ def kpi_row(t: Tables, branch_ids=None, department_ids=None, date_from=None, dat
         )
         slots = slots.join(doctors_in_branches.select("doctor_id"), "doctor_id", "left_semi")
     slots = slots.select(F.lit("slot").alias("kind"), F.col("is_booked").alias("booked"))
-    bills = bills_per_admission(t).join(ids, "admission_id", "left_semi").select(
-        F.lit("bill").alias("kind"), "billed_inr"
-    )
+    bills = bills_per_admission(t, admissions).select(F.lit("bill").alias("kind"), "billed_inr")
     parts = stays
     for part in (procedures, census, slots, bills):
         parts = parts.unionByName(part, allowMissingColumns=True)

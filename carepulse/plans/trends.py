@@ -18,11 +18,12 @@ from carepulse.functions.exprs import (
     where_date_between,
     where_in,
 )
-from carepulse.operators.stays import admissions_with_discharge, stays as stays_of
+from carepulse.operators.stays import admissions_with_discharge, of_admissions, stays as stays_of
 from carepulse.plans.readmissions import readmission_pairs
 from carepulse.plans.sql_parts import READMISSIONS_CTE, STAYS_CTE
 from carepulse.plans.summary import filtered_admissions
 from carepulse.plans.views import bills_per_admission, is_emergency, procedure_records
+from carepulse.session import checkpoint_root
 from carepulse.sources.tables import Tables, tables_of
 
 GRANULARITIES = {"daily": "day", "weekly": "week", "monthly": "month", "quarterly": "quarter"}
@@ -164,11 +165,14 @@ DEPARTMENT_COMPARISON_SQL = department_comparison_sql("2025-06-30", "2026-06-30"
 def branch_rows(t: Tables, start: dt.date, end: dt.date, with_readmissions: bool = True, with_census: bool = True) -> DataFrame:
     """Per branch: counted admissions, mean stay, billed cost, readmissions and mean census occupancy.
 
-    Discharges, readmission flags and bill totals are all keyed by admission_id, so their joins with the
-    counted admissions share one hash partitioning before the per-branch aggregate.
+    Discharges and bills of other admissions are left out before they are ranked and summed. The counted admissions are
+    stored before their readmissions are sought, which takes several passes over them.
     """
-    counted = admissions_with_discharge(filtered_admissions(t, None, None, start, end), t.discharges)
+    admissions = filtered_admissions(t, None, None, start, end).select("admission_id", "patient_id", "branch_id", "admission_at")
+    counted = admissions_with_discharge(admissions, of_admissions(t.discharges, admissions))
     if with_readmissions:
+        checkpoint_root(t.spark)
+        counted = counted.checkpoint()
         window_stays = counted.filter(F.col("discharge_id").isNotNull())
         flags = readmission_pairs(t, stays=window_stays).select(
             F.col("previous_admission_id").alias("admission_id"), F.lit(1).alias("readm")
@@ -177,7 +181,7 @@ def branch_rows(t: Tables, start: dt.date, end: dt.date, with_readmissions: bool
     else:
         counted = counted.withColumn("readm", F.lit(None).cast("int"))
     per_branch = (
-        counted.join(bills_per_admission(t), "admission_id", "left")
+        counted.join(bills_per_admission(t, admissions), "admission_id", "left")
         .groupBy("branch_id")
         .agg(
             F.count("*").alias("admissions"),

@@ -84,3 +84,12 @@ def test_alert_digest_is_short(spark, sf_dir):
     rows = alerts.alert_digest(spark, sf_dir).collect()
     assert len(rows) == min(10, alerts.resource_alerts(spark, sf_dir).count())
     assert all(len(r.message) <= 80 for r in rows)
+
+
+def test_resource_alert_thresholds(spark, sf_dir):
+    wide = alerts.resource_alerts(spark, sf_dir, bed_threshold=50, utilization_threshold=50).collect()
+    assert len(wide) > alerts.resource_alerts(spark, sf_dir, bed_threshold=100, utilization_threshold=100).count()
+    assert all(row.value_pct >= 50 for row in wide)
+    for wrong in ({"days_ahead": 0}, {"days_ahead": 31}, {"bed_threshold": 49}, {"utilization_threshold": 101}):
+        with pytest.raises(ValueError):
+            alerts.resource_alerts(spark, sf_dir, **wrong)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from carepulse.operators.stays import of_admissions, stays
 from carepulse.plans import summary, trends, views
+from carepulse.sources.tables import Tables
 
 
 def plan_text(df, capsys) -> str:
@@ -27,3 +29,17 @@ def test_kpi_summary_has_no_cartesian_join(spark, sf_dir, capsys):
     text = plan_text(summary.kpi_summary(spark, sf_dir), capsys)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PushedFilters: [IsNotNull(slot_date), GreaterThanOrEqual(slot_date,2026-04-01)" in text
+
+
+def test_kpi_summary_ranks_and_sums_only_records_of_its_admissions(spark, sf_dir, capsys):
+    t = Tables(spark, sf_dir)
+    admissions = summary.filtered_admissions(t, None, None, "2026-04-01", "2026-06-30")
+    for df in (
+        stays(admissions, of_admissions(t.discharges, admissions)),
+        views.bills_per_admission(t, admissions),
+    ):
+        df.explain(mode="simple")
+        plan = capsys.readouterr().out
+        assert "LeftSemi" in plan
+        # plans print from the result down to the scans: the restriction comes below the ranking or the sum
+        assert plan.index("LeftSemi") > max(plan.find("Window"), plan.find("HashAggregate"))
