@@ -174,7 +174,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - blanks, symbols, len(lines) - len(set(lines)), repeated
 
 
-def _batches(texts: pd.Series, characters: int = 1 << 22) -> Iterator[list[str]]:
+def _batches(texts: pd.Series, characters: int = 1 << 20) -> Iterator[list[str]]:
     """``texts`` in lists of about so many characters, nulls as empty texts."""
     batch, size = [], 0
     for text in texts:
@@ -218,7 +218,7 @@ def _scores(spark: SparkSession, model: CharacterModel | None) -> Column:
     @F.pandas_udf(BASE_TYPE)
     def score(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for batch in _batches(texts):
+        for batch in _batches(texts, 1 << 18):
             rows += [(*text_counts(t), p) for t, p in zip(batch, shared.value.log_perplexity(batch))]
         return pd.DataFrame(rows, columns=[*COUNTS, "log_perplexity"])
 
