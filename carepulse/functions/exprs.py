@@ -71,6 +71,12 @@ def utc_date(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
+def age_years(born: str, day: dt.date) -> Column:
+    """Completed years of age on ``day``; null for an unknown birth date or one after ``day``."""
+    birthday_ahead = F.month(born) * 100 + F.dayofmonth(born) > day.month * 100 + day.day
+    return F.when(F.col(born) <= F.lit(day), F.lit(day.year) - F.year(born) - birthday_ahead.cast("int"))
+
+
 def month_start(day: "Column | str") -> Column:
     day = F.col(day) if isinstance(day, str) else day
     return F.trunc(day, "month")

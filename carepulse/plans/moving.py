@@ -50,19 +50,25 @@ def daily_branch_occupancy(t: Tables, since: dt.date | None = None, until: dt.da
     return census.groupBy("branch_id", "branch_name", "record_date").agg(F.avg("bed_pct").alias("daily"))
 
 
-def occupancy_moving_rows(t: Tables, branch_id=None, days_lookback: int = 14, threshold: float = 85, as_of=AS_OF):
-    daily = daily_branch_occupancy(t, since=as_date(as_of) - dt.timedelta(days=days_lookback))
-    if branch_id is not None:
-        daily = daily.filter(F.col("branch_id") == int(branch_id))
+def with_moving_average(daily: DataFrame, threshold: float, *extra: str) -> DataFrame:
+    """Daily branch occupancy, rounded, with its 7-row average and threshold flag; ``extra`` columns are kept."""
     trailing = Window.partitionBy("branch_id").orderBy("record_date").rowsBetween(-6, 0)
     return daily.select(
         "branch_id", "branch_name", "record_date",
         F.coalesce(round2("daily"), F.lit(0.0)).alias("occupancy_pct"),
         F.coalesce(round2(F.avg("daily").over(trailing)), F.lit(0.0)).alias("moving_avg_7d"),
         F.coalesce(F.col("daily") >= threshold, F.lit(False)).alias("above_threshold"),
+        *extra,
     )
 
 
+def occupancy_moving_rows(t: Tables, branch_id=None, days_lookback: int = 14, threshold: float = 85, as_of=AS_OF):
+    daily = daily_branch_occupancy(t, since=as_date(as_of) - dt.timedelta(days=days_lookback))
+    if branch_id is not None:
+        daily = daily.filter(F.col("branch_id") == int(branch_id))
+    return with_moving_average(daily, threshold)
+
+
 def occupancy_moving_average(
     spark: SparkSession, source, branch_id=None, days_lookback: int = 14, threshold: float = 85, as_of=AS_OF
 ) -> DataFrame:

@@ -7,10 +7,11 @@ a row counts once, whatever its age, and repeating a batch after a stop changes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import pct
+from carepulse.plans.moving import with_moving_average
 from carepulse.streaming.feeds import feed_stream, run_until_drained
 from carepulse.streaming.tables import append_if_absent, merge_partitions, read_table, touched_blocks
 
@@ -88,3 +89,47 @@ def run_census_alerts(
     if table is None:
         return spark.createDataFrame([], "branch_id bigint, record_date date, value_pct double, threshold_pct double")
     return table.filter("active").select("branch_id", "record_date", "value_pct", "threshold_pct")
+
+
+def run_occupancy_average(
+    spark: SparkSession, landing: str, branches: DataFrame, target: str, checkpoint: str, threshold: float = 85,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Maintain each branch's daily occupancy and its 7-row moving average; returns the table.
+
+    ``<target>_seen`` holds the readings, ``<target>_daily`` one unrounded mean per branch-day. A changed day also
+    changes the averages of the up to six rows that follow it, whatever their dates. They are found in the daily
+    table, which is small beside the readings, and only the affected rows are merged into the result.
+    """
+    key = ["branch_id", "record_date"]
+
+    def combine(existing, changed):
+        return changed if existing is None else existing.join(changed, key, "left_anti").unionByName(changed)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("allocation_id", "branch_id", "record_date", "beds_occupied")
+        days = (
+            touched_days(spark, f"{target}_seen", rows, "allocation_id", "record_date")
+            .join(branches.select("branch_id", F.col("name").alias("branch_name"), "bed_count"), "branch_id")
+            .groupBy("branch_id", "branch_name", "record_date", "month")
+            .agg(F.avg(pct("beds_occupied", "bed_count")).alias("daily"))
+            .checkpoint()
+        )
+        merge_partitions(spark, f"{target}_daily", days, "month", combine)
+        daily = read_table(spark, f"{target}_daily")
+        if daily is None:
+            return
+        touched = days.select(*key, F.lit(True).alias("touched"))
+        last_seven = Window.partitionBy("branch_id").orderBy("record_date").rowsBetween(-6, 0)
+        daily = daily.join(touched, key, "left").withColumn("affected", F.max("touched").over(last_seven))
+        averages = with_moving_average(daily, threshold, "month", "affected").filter("affected").drop("affected")
+        merge_partitions(spark, target, averages, "month", combine)
+
+    stream = feed_stream(spark, "resource_allocation", landing, files_per_trigger)
+    run_until_drained(stream.writeStream.foreachBatch(upsert), checkpoint)
+    table = read_table(spark, target)
+    if table is None:
+        return spark.createDataFrame(
+            [], "branch_id bigint, branch_name string, record_date date, occupancy_pct double, moving_avg_7d double, above_threshold boolean"
+        )
+    return table.drop("month")
