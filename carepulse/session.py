@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # checkpoint files go when no DataFrame refers to them any more; takes effect when the session starts
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -52,15 +52,19 @@ def tables_of(spark: SparkSession, source: "str | Tables") -> Tables:
     return source if isinstance(source, Tables) else Tables(spark, source)
 
 
-def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str], feeds=None) -> Tables:
+def jdbc_tables(
+    spark: SparkSession, url: str, properties: dict[str, str], feeds=None,
+    splits: dict[str, tuple[str, int, int, int]] | None = None,
+) -> Tables:
     """The feeds read from a relational database over JDBC, one table per feed with the same name.
 
-    Each read gets the declared schema as ``customSchema`` so types match the parquet feeds; pass
-    ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in ``properties`` to split
-    large tables into parallel range reads.
+    Each read gets the declared schema as ``customSchema`` so types match the parquet feeds. ``splits`` names, for
+    each large table, a column with the lowest and highest value to divide at and the number of parallel range reads;
+    rows outside the two values are read too. Other tables come over one connection.
     """
     frames = {}
     for name in feeds or SCHEMAS:
         custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-        frames[name] = spark.read.jdbc(url, name, properties={**properties, "customSchema": custom})
+        ranges = dict(zip(("column", "lowerBound", "upperBound", "numPartitions"), (splits or {}).get(name, ())))
+        frames[name] = spark.read.jdbc(url, name, properties={**properties, "customSchema": custom}, **ranges)
     return Tables(spark, None, frames)
