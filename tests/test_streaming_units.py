@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepulse.sources.schemas import SCHEMAS
 from carepulse.streaming import tables
-from carepulse.streaming.counts import run_admission_counts, run_census_alerts
+from carepulse.streaming.counts import run_admission_counts, run_census_alerts, run_occupancy_average
 from carepulse.streaming.stays import run_discharge_corrections, run_readmission_detection, run_stay_load
 
 UTC = dt.timezone.utc
@@ -78,6 +78,26 @@ def test_alert_withdrawn_when_late_reading_lowers_the_mean(spark):
     assert [(r.branch_id, r.record_date, round(r.value_pct, 6)) for r in rows] == [(1, dt.date(2026, 4, 2), round(275 / 3, 6))]
 
 
+def test_late_reading_corrects_the_averages_of_later_days(spark):
+    root = tempfile.mkdtemp(prefix="occupancy-stream-")
+    landing = f"{root}/landing"
+    branches = spark.createDataFrame([(1, "North", 100)], "branch_id bigint, name string, bed_count int")
+
+    def reading(i, day, beds):
+        return dict(
+            allocation_id=i, branch_id=1, record_date=day, record_hour=3, beds_occupied=beds, icu_occupied=0, ventilators_used=0,
+            created_at=T0 + dt.timedelta(days=60 + i),
+        )
+
+    march, april = dt.date(2026, 3, 30), dt.date(2026, 4, 2)
+    land(spark, landing, "resource_allocation", [reading(1, march, 80), reading(2, april, 90)], april)
+    run_occupancy_average(spark, landing, branches, f"{root}/occupancy", f"{root}/ckpt")
+    land(spark, landing, "resource_allocation", [reading(3, march, 40)], dt.date(2026, 4, 20))
+    rows = run_occupancy_average(spark, landing, branches, f"{root}/occupancy", f"{root}/ckpt").orderBy("record_date").collect()
+    found = [(r.record_date, r.occupancy_pct, r.moving_avg_7d, r.above_threshold) for r in rows]
+    assert found == [(march, 60.0, 60.0, False), (april, 90.0, 75.0, True)]
+
+
 def test_discharge_corrections_keep_history(spark):
     root = tempfile.mkdtemp(prefix="dis-stream-")
     landing = f"{root}/landing"
