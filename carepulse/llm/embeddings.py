@@ -5,8 +5,8 @@ product with its own code. Dividing a code's inner product with another vector b
 without bias, with an error whose bound follows from the factor. Only pairs whose upper bound reaches the threshold
 are computed again in double precision.
 
-Which vectors are compared follows from cells around a bounded sample of vectors: a vector is at home in its nearest
-cell and visits the next nearest. Equal vectors are compared once. Large cells are cut into tiles, and each pair of
+Which vectors are compared follows from cells around a bounded sample of vectors: a vector is in its nearest
+cells, and vectors that share a cell are compared. Equal vectors are compared once. Large cells are cut into tiles, and each pair of
 tiles is a group of its own.
 """
 
@@ -74,8 +74,8 @@ def apart(units: np.ndarray, most: float = 0.7) -> np.ndarray:
 def compare_tile(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links within a pair of tiles: per vector how many rows it is linked to, and ties that keep linked vectors together.
 
-    ``rows`` holds ``id``, ``copies``, ``vector``, ``home``, ``cells`` and ``side``; pairs are made between side 0 and side 1, or within side 0 if
-    there is no other. A pair that meets in two cells counts in the one with the smaller number.
+    ``rows`` holds ``id``, ``copies``, ``vector``, ``cells``, ``cell``, ``side`` and ``alone``; pairs are made between side 0 and side 1, or
+    within side 0 if it is alone. A pair counts in the smallest of the cells that both its vectors are in.
     """
     rows = rows.sort_values("id", ignore_index=True)
     side, cell = rows["side"].to_numpy(), int(rows["cell"].iloc[0])
@@ -87,13 +87,11 @@ def compare_tile(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     i, j = a[i], b[j]
     if within:
         i, j = i[i < j], j[i < j]
-    home, cells = rows["home"].to_numpy(), np.stack(rows["cells"].to_numpy()) if len(rows) else np.empty((0, 1))
-    at_home = (home[i] == cell) | (home[j] == cell)
-    i, j = i[at_home], j[at_home]
+    cells = np.stack(rows["cells"].to_numpy())
     first = np.full(len(i), np.iinfo(np.int64).max)
-    for here, there in ((i, j), (j, i)):
-        shared = (cells[here] == home[there][:, None]).any(1)
-        first = np.where(shared, np.minimum(first, home[there]), first)
+    for one in cells.T:
+        shared = (one[i][:, None] == cells[j]).any(1)
+        first = np.where(shared, np.minimum(first, one[i]), first)
     i, j = i[first == cell], j[first == cell]
     links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
     tie = np.full(len(rows), len(rows))
@@ -166,7 +164,7 @@ def _links(groups: DataFrame, threshold: float, visits: int, seed: int) -> DataF
 
     @F.pandas_udf("array<int>")
     def nearest(vectors: pd.Series) -> pd.Series:
-        """The nearest cells, home first; vectors of a length that the sample lacks share one cell for each length."""
+        """The nearest cells; vectors of a length that the sample lacks share one cell for each length."""
         found = [None] * len(vectors)
         lengths = vectors.map(len).to_numpy()
         for size in set(lengths.tolist()):
@@ -181,7 +179,7 @@ def _links(groups: DataFrame, threshold: float, visits: int, seed: int) -> DataF
         return pd.Series(found)
 
     placed = groups.withColumn("cells", nearest("vector")).withColumn("size", F.size("vector"))
-    placed = placed.withColumn("home", F.col("cells")[0]).withColumn("cell", F.explode(F.array_distinct("cells")))
+    placed = placed.withColumn("cell", F.explode(F.array_distinct("cells")))
     placed = stored(placed, "vector-cells")
     tiles = placed.groupBy(F.col("size").alias("t_size"), F.col("cell").alias("t_cell")).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
     tiled = placed.join(F.broadcast(tiles), (F.col("size") == F.col("t_size")) & (F.col("cell") == F.col("t_cell")))
@@ -191,7 +189,7 @@ def _links(groups: DataFrame, threshold: float, visits: int, seed: int) -> DataF
         lambda other: F.struct(F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"), (F.col("tile") > other).cast("int").alias("side")),
     )
     spread = tiled.withColumn("tile", tile).withColumn("pair", F.explode(pairs)).withColumn("alone", F.col("pair.low") == F.col("pair.high"))
-    spread = spread.select("id", "copies", "vector", "home", "cells", "size", "cell", "pair.*", "alone")
+    spread = spread.select("id", "copies", "vector", "cells", "size", "cell", "pair.*", "alone")
     return spread.groupBy("size", "cell", "low", "high").applyInPandas(lambda rows: compare_tile(rows, threshold), "id long, links long, other long")
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from carepulse.llm import embeddings
 from carepulse.llm.embeddings import near_duplicate_embeddings
@@ -39,3 +40,17 @@ def test_odd_vectors_link_with_nothing(spark):
     assert found[11] == (1, 11, True) and found[12] == (1, 11, False)
     assert all(found[i] == (0, i, True) for i in (4, 5, 6, 7, 8, 9, 10))
     assert near_duplicate_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_match_brute_force_over_many_cells(spark):
+    rng = np.random.default_rng(5)
+    vectors = (np.repeat(rng.normal(size=(600, 32)), 10, 0) + rng.normal(size=(6000, 32)) * 0.25).astype(np.float32)
+    found = near_duplicate_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)).toPandas().sort_values("vec_id")
+    links, _ = brute_force(vectors.astype(np.float64))
+    assert found.n_links.sum() >= 0.98 * links.sum() and (found.n_links <= links).all()
+
+
+def test_a_pair_counts_in_the_smallest_cell_that_both_are_in():
+    rows = pd.DataFrame({"id": [1, 2], "copies": 1, "vector": [[1.0, 0.0], [1.0, 0.1]], "cells": [[5, 7, 3], [9, 3, 7]], "side": 0, "alone": True})
+    assert embeddings.compare_tile(rows.assign(cell=3), 0.9).links.tolist() == [1, 1, 0]
+    assert embeddings.compare_tile(rows.assign(cell=7), 0.9).empty
