@@ -1,10 +1,12 @@
-"""Quality rules for documents: word and repetition counts, and perplexity bands by language.
+"""Quality rules for documents: word and repetition counts, and bands by language for spelling and wording.
 
-The language model is a character n-gram model with modified Kneser-Ney smoothing. Characters are folded into 64
+Wording is judged by the word pairs that a document shares with others (:mod:`carepulse.llm.wording`); their table grows
+with the corpus. Spelling is judged by a character n-gram model with modified Kneser-Ney smoothing. Characters are folded into 64
 classes, so a 4-gram is a number below 2**24 and the model cannot outgrow that many entries, whatever the corpus.
 Spark counts the 4-grams of all documents; the model keeps, for each order, sorted arrays of the n-grams seen
 with their probabilities and back-off weights. A document is rejected if its perplexity lies outside the band of
-its language, which follows from the quartiles of all documents that pass the counting rules.
+its language, or its wording is less familiar than the band allows. Bands follow from the quartiles of all documents
+that pass the counting rules.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.storage import stored
+from carepulse.llm.wording import familiarity
 
 ORDER, CLASSES = 4, 64
 SYMBOLS = b"#*$%&|<>"
@@ -229,45 +232,63 @@ def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
 
 
-def perplexity_bands(scored: DataFrame, width: float = 3.0) -> DataFrame:
-    """Per language the log perplexities ``low`` and ``high``: ``width`` interquartile ranges beyond the quartiles."""
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02))
+def quality_bands(scored: DataFrame, width: float = 3.0) -> DataFrame:
+    """Per language the log perplexities ``low`` and ``high`` and the familiarity ``strange``: ``width`` interquartile
+    ranges beyond the quartiles."""
+    quartiles = lambda name: F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.75)), 10_000)
+    spread = lambda q: width * F.greatest(F.col(q)[1] - F.col(q)[0], F.lit(0.02))
     return (
         scored.filter(~base_failed())
         .groupBy(F.col("lang").alias("band_lang"))
-        .agg(quartiles.alias("q"))
-        .select("band_lang", (F.col("q")[0] - width * spread).alias("low"), (F.col("q")[1] + width * spread).alias("high"))
+        .agg(quartiles("log_perplexity").alias("q"), quartiles("familiarity").alias("f"))
+        .select(
+            "band_lang",
+            (F.col("q")[0] - spread("q")).alias("low"),
+            (F.col("q")[1] + spread("q")).alias("high"),
+            (F.col("f")[0] - spread("f")).alias("strange"),
+        )
     )
 
 
+def _with_familiarity(scored: DataFrame, docs: DataFrame) -> DataFrame:
+    return stored(scored.join(familiarity(docs), "text_key", "left"), "quality-wording")
+
+
+def _text_key() -> Column:
+    return F.xxhash64("text", "lang").alias("text_key")
+
+
 def quality_verdicts(docs: DataFrame, width: float = 3.0) -> DataFrame:
-    """Per document ``doc_id``, ``lang``, the counts, ``log_perplexity``, ``base_failed`` and ``kept``.
+    """Per document ``doc_id``, ``lang``, the counts, ``log_perplexity``, ``familiarity``, ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail. Null languages form a language of their own. Repeated rows get
     equal verdicts. Other columns are left out.
     """
-    docs = docs.select("doc_id", "lang", "text")
+    docs = docs.select("doc_id", "lang", "text", _text_key())
     scored = stored(
-        docs.withColumn("score", _scores(docs.sparkSession, fit_model(docs))).select("doc_id", "lang", "score.*"), "quality-scores"
+        docs.withColumn("score", _scores(docs.sparkSession, fit_model(docs))).select("text_key", "doc_id", "lang", "score.*"), "quality-scores"
     )
-    banded = scored.join(perplexity_bands(scored, width), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return banded.select(*scored.columns, base_failed().alias("base_failed"), (~base_failed() & inside).alias("kept"))
+    scored = _with_familiarity(scored, docs).drop("text_key")
+    banded = scored.join(F.broadcast(quality_bands(scored, width)), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+    inside = F.col("log_perplexity").between(F.col("low"), F.col("high")) & (F.col("familiarity") >= F.col("strange"))
+    return banded.select(*scored.columns, base_failed().alias("base_failed"), (~base_failed() & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
 def reject_low_quality(docs: DataFrame, width: float = 3.0) -> DataFrame:
     """``docs`` without the documents that :func:`quality_verdicts` rejects.
 
-    The texts are scored once for the bands and once more to filter them where they are, so that they are never
-    shuffled and rows without a usable doc_id keep their own verdicts.
+    The texts are scored once for the bands and once more to filter them where they are, so that rows without a usable
+    doc_id keep their own verdicts. Texts of strange wording are taken out by a join with their hashes, which are few.
     """
     score = _scores(docs.sparkSession, fit_model(docs))
-    scored = stored(docs.select("lang", score.alias("score")).select("lang", "score.*"), "quality-scores")
-    bands = F.broadcast(perplexity_bands(scored, width))
-    judged = docs.select(F.struct(*docs.columns).alias("doc"), "lang", score.alias("score")).select("doc", "lang", "score.*")
-    kept = judged.filter(~base_failed()).join(bands, F.col("lang").eqNullSafe(F.col("band_lang")))
-    return kept.filter(F.col("log_perplexity").between(F.col("low"), F.col("high"))).select("doc.*")
+    scored = stored(docs.select(_text_key(), "lang", score.alias("score")).select("text_key", "lang", "score.*"), "quality-scores")
+    scored = _with_familiarity(scored, docs.select(_text_key(), "text"))
+    bands = F.broadcast(quality_bands(scored, width))
+    in_lang = F.col("lang").eqNullSafe(F.col("band_lang"))
+    strange = scored.filter(~base_failed()).join(bands, in_lang).filter(F.col("familiarity") < F.col("strange")).select("text_key").distinct()
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), _text_key(), "lang", score.alias("score")).select("doc", "text_key", "lang", "score.*")
+    kept = judged.filter(~base_failed()).join(bands, in_lang).filter(F.col("log_perplexity").between(F.col("low"), F.col("high")))
+    return kept.join(strange, "text_key", "left_anti").select("doc.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

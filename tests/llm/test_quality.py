@@ -45,3 +45,24 @@ def test_bands_keep_prose_and_reject_gibberish(spark, odd_docs, no_docs):
     verdicts = quality_verdicts(odd_docs.withColumn("n_words", odd_docs.lang)).collect()
     assert len(verdicts) == 9 and all(v.base_failed and not v.kept for v in verdicts)
     assert reject_low_quality(odd_docs).count() == reject_low_quality(no_docs).count() == quality_verdicts(no_docs).count() == 0
+
+
+def test_words_in_senseless_order_and_garbled_capitals_are_rejected(spark):
+    # Made up for the test: sentences of a small grammar, the same words shuffled, and garbled capitals and Greek.
+    rng = random.Random(3)
+    words = ["".join(rng.choices(SYLLABLES, k=3)) for _ in range(400)]
+    follows = {w: rng.sample(words, 4) for w in words}
+
+    def sentences():
+        said = [rng.choice(words)]
+        while len(said) < 150:
+            said.append(rng.choice(follows[said[-1]]))
+        return said
+
+    good = [(i, " ".join(sentences())) for i in range(300)]
+    shuffled = [(1000 + i, " ".join(rng.sample(said, len(said)))) for i, said in enumerate(sentences() for _ in range(5))]
+    garbled = [(2000 + i, " ".join("".join(rng.choices(letters, k=6)) for _ in range(150))) for i, letters in enumerate(["QXZJKVWBNM", "ΑΒΓΔΕΖΗΘλμνξ"])]
+    docs = spark.createDataFrame(good + shuffled + garbled, "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    kept = {r.doc_id for r in reject_low_quality(docs).collect()}
+    assert len(kept) >= 297 and max(kept) < 1000
+    assert {r.doc_id for r in quality_verdicts(docs).filter("kept").collect()} == kept
