@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, vocabulary: str | None =
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), END_ID], "<u4")
+                ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END_ID], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0

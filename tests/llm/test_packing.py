@@ -47,3 +47,8 @@ def test_every_id_has_one_place(spark, odd_docs, no_docs):
         assert pieces.start.tolist() == [0, *pieces.length.cumsum()[:-1]]
     assert check(odd_docs, 1024).groupby("doc_id", dropna=False).ngroups == 8
     assert pack_documents(no_docs).count() == 0
+
+
+def test_a_special_token_in_a_text_has_its_own_id(spark):
+    packed = pack_documents(spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")).first()
+    assert np.frombuffer(packed.ids, "<u4").tolist() == [50256, END_ID]

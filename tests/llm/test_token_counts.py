@@ -12,9 +12,8 @@ SCHEMA = "source string, lang string, text string, sign int"
 
 def test_ids_are_those_of_the_published_tokenizer():
     published = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    published.encode_special_tokens = True
-    for text in ("", " ", "It's  a\n\n test\t  x", "größer 🙂 <|endoftext|>", "a" * 3000, "12345 ½ #*$ don't"):
-        assert encoding().encode_ordinary(text) == published.encode(text, add_special_tokens=False).ids
+    for text in ("", " ", "It's  a\n\n test\t  x", "größer 🙂 <|endoftext|>", "a  <|endoftext|>  b<|endoftext|>", "a" * 3000, "12345 ½ #*$ don't"):
+        assert encoding().encode(text, allowed_special="all") == published.encode(text, add_special_tokens=False).ids
 
 
 def test_totals_follow_the_changes_and_repeated_batches_change_nothing(spark):
