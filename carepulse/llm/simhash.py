@@ -141,10 +141,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each component: that with its smallest doc_id.
 
-    Rows without a doc_id are told apart by their texts and give way to rows with one. Of rows that repeat the
-    kept doc_id one stays.
+    Rows without a doc_id give way to rows with one. Of rows with equal doc_ids that with the smallest hash of its text stays,
+    and only rows of the same component replace one another.
     """
-    own = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1)))
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text"))
     keyed = docs.withColumn("_row", own)
     groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle, max_bits)
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()

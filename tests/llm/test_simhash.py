@@ -60,3 +60,9 @@ def test_one_document_of_each_group_stays(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 6, 7]
     assert drop_near_duplicates(no_docs).count() == near_duplicates(no_docs).count() == 0
+
+
+def test_unrelated_texts_that_share_an_id_both_stay(spark):
+    texts = ["one two three four five six", "red green blue black white grey", "one two three four five six"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == [(1, texts[0]), (1, texts[1])]
