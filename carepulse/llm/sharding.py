@@ -1,8 +1,8 @@
 """Shuffled training shards in two passes.
 
 The first pass scatters documents by seeded hashes: a document's shard is the one with the highest hash of
-(shard, doc_id), so an added shard takes documents only into itself, and each shard is cut into buckets that
-fit in memory. The second pass shuffles every bucket (Fisher-Yates) and writes it.
+(shard, doc_id), so an added shard takes documents only into itself, and each shard is cut by row into as many
+buckets as its size needs, so that they fit in memory even if one doc_id holds most rows. The second pass shuffles every bucket (Fisher-Yates) and writes it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.storage import stored
 from carepulse.session import job_dir
 
 #: Bytes counted for each record besides its text.
@@ -23,6 +24,18 @@ def shard_columns(key: str, shards: int, seed: int = 23) -> dict:
     return {"shard": home["shard"], "grown_shard": F.greatest(home, scores[-1])["shard"]}
 
 
+def in_buckets(docs: DataFrame, shards: int, bucket_bytes: int, seed: int) -> DataFrame:
+    """``docs`` with their shard and ``_bucket``, of about ``bucket_bytes`` each.
+
+    The bucket follows from a salt of the row's own, which is stored so that every later read finds the same.
+    """
+    placed = docs.withColumns(shard_columns("doc_id", shards, seed))
+    placed = stored(placed.withColumn("_salt", F.xxhash64(F.lit(seed + 1), "doc_id", F.monotonically_increasing_id())), "salted-documents")
+    sizes = placed.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES)).collect()
+    buckets = dict.fromkeys(range(shards), 1) | {shard: -(-size // bucket_bytes) for shard, size in sizes}
+    return placed.withColumn("_bucket", F.pmod("_salt", F.array(*[F.lit(buckets[i]).cast("long") for i in range(shards)])[F.col("shard")]))
+
+
 def write_shards(
     docs: DataFrame, out_dir: str, shards: int = 40, bucket_bytes: int = 16 << 20, seed: int = 23
 ) -> DataFrame:
@@ -35,10 +48,7 @@ def write_shards(
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "grown_shard", "slot")
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES)).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    placed = docs.withColumns(shard_columns("doc_id", shards, seed))
-    placed = placed.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)))
+    placed = in_buckets(docs, shards, bucket_bytes, seed)
     offsets = (
         placed.groupBy("shard", "_bucket")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -48,7 +58,7 @@ def write_shards(
             (F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket")) - F.col("n")).alias("offset"),
         )
     )
-    record = F.struct(F.xxhash64(F.lit(seed + 2), "doc_id").alias("order"), F.struct(*docs.columns, "grown_shard").alias("row"))
+    record = F.struct(F.xxhash64(F.lit(seed + 2), "_salt").alias("order"), F.struct(*docs.columns, "grown_shard").alias("row"))
     shuffled = (
         placed.groupBy("shard", "_bucket")
         .agg(F.collect_list(record).alias("records"))

@@ -1,6 +1,6 @@
 import uuid
 
-from carepulse.llm.sharding import write_shards
+from carepulse.llm.sharding import in_buckets, write_shards
 from carepulse.session import checkpoint_root
 
 
@@ -24,3 +24,9 @@ def test_odd_rows(spark, odd_docs, no_docs):
     found = write_shards(odd_docs.withColumn("slot", odd_docs.lang), out(spark)).toPandas()
     assert len(found) == 9 and found.groupby("doc_id").shard.nunique().max() == 1
     assert write_shards(no_docs, out(spark)).count() == 0
+
+
+def test_rows_of_one_id_spread_over_buckets(spark):
+    docs = spark.createDataFrame([(i if i % 3 else None, "x" * 84) for i in range(3000)], "doc_id long, text string")
+    rows = in_buckets(docs, 7, 5000, 23).groupBy("shard", "_bucket").count().collect()
+    assert sum(r["count"] for r in rows) == 3000 and max(r["count"] for r in rows) <= 100  # 50 rows of 100 bytes on average
