@@ -1,9 +1,9 @@
 """Encoding and decoding with a SentencePiece BPE model, many words at a time.
 
 Texts are cut where no piece of the vocabulary could join the two characters, so the parts, called words here, merge
-independently of one another. The distinct words of a stretch of texts lie in one flat array of symbols. Each round
+independently of one another. The new words of a stretch of texts lie in one flat array of symbols. Each round
 finds the best-scored pair of every word, merges its occurrences from the left and compacts the array, until no pair
-remains. The result is what the sentencepiece library gives.
+remains. The ids of words are kept for the texts that follow. The result is what the sentencepiece library gives.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of text that are encoded together; a longer text is taken by itself, whole.
-STRETCH = 1 << 20
+STRETCH = 1 << 17
+#: Characters of words whose ids are kept; beyond them all are forgotten and worked out anew.
+KNOWN = 1 << 22
 CODE_POINTS = 0x110000
 NEVER = np.iinfo(np.int32).max
 
@@ -42,6 +44,8 @@ class PieceModel:
         self.size = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(self.size)]
         self.begin, self.end = model.bos_id(), model.eos_id()
+        self.known: dict[str, bytes] = {}
+        self.known_size = 0
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         hidden = {i for i in range(self.size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         ids = {name: i for i, name in enumerate(names) if i not in hidden}
@@ -204,24 +208,29 @@ class PieceModel:
         """Ids of each text, with begin and end ids."""
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
         whole = "".join(marked)
-        ends = np.cumsum([len(t) for t in marked])
-        if not whole:
-            return [np.array([self.begin, self.end], "<u4") for _ in texts]
         codes = np.frombuffer(whole.encode("utf-32-le"), "<u4")
-        starts = np.flatnonzero(self.cuts(codes, ends[ends < len(codes)]))
+        ends = np.cumsum([len(t) for t in marked], dtype=np.int64)
+        starts = np.flatnonzero(self.cuts(codes, ends[ends < len(codes)])) if whole else ends[:0]
         bounds = [*starts.tolist(), len(codes)]
         words = [whole[a:b] for a, b in zip(bounds, bounds[1:])]
-        numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
-        which = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        distinct = np.frombuffer("".join(numbers).encode("utf-32-le"), "<u4")
-        lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
-        ids, owner = self.with_bytes(*self.merge(distinct, np.cumsum(lengths) - lengths))
-        counts = np.bincount(owner, minlength=len(numbers))
-        taken = counts[which]
-        upto = np.cumsum(taken)
-        flat = ids[np.repeat((np.cumsum(counts) - counts)[which] - (upto - taken), taken) + np.arange(upto[-1])].astype("<u4")
-        text_ends = np.append(0, upto)[np.searchsorted(starts, ends)]
-        return [np.concatenate(([self.begin], flat[a:b], [self.end])).astype("<u4") for a, b in zip(np.append(0, text_ends), text_ends)]
+        self._learn([word for word in dict.fromkeys(words) if word not in self.known])
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.begin, self.end))
+        upto = [0, *np.searchsorted(starts, ends).tolist()]
+        ids = [np.frombuffer(begin + b"".join(map(self.known.__getitem__, words[a:b])) + end, "<u4") for a, b in zip(upto, upto[1:])]
+        if self.known_size > KNOWN:
+            self.known, self.known_size = {}, 0
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Merge ``words`` and keep their ids, as bytes, for the texts that follow."""
+        if not words:
+            return
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        ids, owner = self.with_bytes(*self.merge(codes, np.cumsum(lengths) - lengths))
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends))))
+        self.known_size += len(codes)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for; bytes that are no UTF-8 become replacement characters."""
