@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from carepulse.llm.storage import stored
 
 #: A term is a run of ASCII letters and of characters beyond ASCII.
 TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
-LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+#: For UTF-8, where the bytes of A to Z stand for nothing else.
+LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 #: Counts that are worked on together: so many distinct terms times the sources of the language.
 BLOCK_COUNTS = 4_000_000
 
@@ -32,20 +34,23 @@ BLOCK_COUNTS = 4_000_000
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n`` occurrences and ``docs`` documents with the term; null columns count as ''."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = defaultdict(lambda: (Counter(), Counter()))
-            for lang, source, text in zip(*(batch[c].fillna("") for c in ("lang", "source", "text"))):
-                found = Counter(TERM.findall(text.translate(LOWER)))
-                occurrences, documents = groups[lang, source]
-                occurrences.update(found)
-                documents.update(found.keys())
-            for (lang, source), (occurrences, documents) in groups.items():
-                frame = pd.DataFrame({"term": list(occurrences), "n": list(occurrences.values()), "docs": [documents[t] for t in occurrences]})
-                yield frame.assign(lang=lang, source=source)[["lang", "source", "term", "n", "docs"]].astype({"lang": object, "source": object, "term": object})
-
-    parts = docs.select("lang", "source", "text").mapInPandas(count, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            occurrences, documents = defaultdict(Counter), defaultdict(Counter)
+            for group in zip(*(column.to_pylist() for column in batch.columns)):
+                lang, source, text = (value or "" for value in group)
+                terms = TERM.findall(text.encode().translate(LOWER).decode())
+                occurrences[lang, source].update(terms)
+                documents[lang, source].update(set(terms))
+            for (lang, source), found in occurrences.items():
+                seen = documents[lang, source]
+                columns = [pa.repeat(lang, len(found)), pa.repeat(source, len(found)), pa.array(found.keys(), pa.string())]
+                numbers = [pa.array(found.values(), pa.int64()), pa.array(map(seen.__getitem__, found), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns + numbers, ["lang", "source", "term", "n", "docs"])
+
+    parts = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    # each batch is summed up already; dealt out by term, the rows serve both this sum and the one over sources
+    return parts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def shares(counts: np.ndarray, total: int) -> np.ndarray:
