@@ -2,16 +2,18 @@
 
 An inserted document counts plus its tokens, a deleted one minus them, and a revised one minus the old text's
 and plus the new one's. A batch of changes becomes one small table of signed sums; totals are the sum over all
-committed batches. A batch is committed by one row that names the run that wrote it, and where a batch was
-committed more than once, only the first of its runs counts, so a repeated batch changes nothing.
+committed batches. A batch is committed by one row that names the run that wrote it. A committed batch is not written
+again, and of two runs that commit one batch at the same time only the first counts, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +51,31 @@ def signed_counts(changes: DataFrame, tokenizer: str = "byte-bpe-50k/1", vocabul
 def commit_batch(table: str, batch: str, deltas: DataFrame) -> None:
     """Add :func:`signed_counts` to the totals in ``table`` as the batch named ``batch``.
 
-    Safe to repeat after a stop at any point: sums without a commit row are never read.
+    A batch that is committed already is left as it is, whatever ``deltas`` holds. Safe to repeat after a stop at any
+    point: sums without a commit row are never read.
     """
-    run = uuid.uuid4().hex
+    if committed_runs(deltas.sparkSession, table).filter(F.col("batch") == batch).count():
+        return
+    run = f"{time.time_ns():020}-{uuid.uuid4().hex}"
     named = deltas.select(F.lit(batch).alias("batch"), F.lit(run).alias("run"), *KEYS, *SUMS)
     named.coalesce(1).write.mode("append").parquet(f"{table}/deltas")
     commit = deltas.sparkSession.createDataFrame([(batch, run)], COMMITS)
     commit.coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
+def committed_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The run that counts for each committed batch."""
+    try:
+        commits = spark.read.schema(COMMITS).parquet(f"{table}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        commits = spark.createDataFrame([], COMMITS)
+    return commits.groupBy("batch").agg(F.min("run").alias("run"))
+
+
 def token_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of ``table`` by source, language and tokenizer version; groups without documents are left out."""
-    commits = spark.read.schema(COMMITS).parquet(f"{table}/commits").groupBy("batch").agg(F.min("run").alias("run"))
     deltas = spark.read.schema(DELTAS).parquet(f"{table}/deltas")
-    totals = deltas.join(commits, ["batch", "run"]).groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
+    totals = deltas.join(committed_runs(spark, table), ["batch", "run"]).groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
     return totals.filter(F.col("documents") != 0)

@@ -29,3 +29,12 @@ def test_totals_follow_the_changes_and_repeated_batches_change_nothing(spark):
     batch(first).selectExpr("'4' AS batch", "'stopped' AS run", "*").write.mode("append").parquet(f"{table}/deltas")
     found = {(r.source, r.lang): (r.documents, r.tokens, r.characters) for r in token_totals(spark, table).collect()}
     assert found == {("a", "en"): (1, 2, 7), (None, "en"): (1, 0, 0)}
+
+
+def test_a_batch_sent_again_with_other_rows_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    deltas = lambda n: spark.createDataFrame([("a", "en", "some text", 1)] * n, "source string, lang string, text string, sign int")
+    for n in (1, 7, 3):
+        commit_batch(table, "first", signed_counts(deltas(n)))
+    commit_batch(table, "second", signed_counts(deltas(2)))
+    assert [r.documents for r in token_totals(spark, table).collect()] == [3]
