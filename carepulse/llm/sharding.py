@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.storage import stored
 from carepulse.session import job_dir
 
 #: Bytes counted for each record besides its text.
@@ -25,15 +24,14 @@ def shard_columns(key: str, shards: int, seed: int = 23) -> dict:
 
 
 def in_buckets(docs: DataFrame, shards: int, bucket_bytes: int, seed: int) -> DataFrame:
-    """``docs`` with their shard and ``_bucket``, of about ``bucket_bytes`` each.
-
-    The bucket follows from a salt of the row's own, which is stored so that every later read finds the same.
-    """
-    placed = docs.withColumns(shard_columns("doc_id", shards, seed))
-    placed = stored(placed.withColumn("_salt", F.xxhash64(F.lit(seed + 1), "doc_id", F.monotonically_increasing_id())), "salted-documents")
-    sizes = placed.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES)).collect()
+    """``docs`` as ``row``, with their shard, an ``order`` of each row's own and a ``bucket`` of about ``bucket_bytes``."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES
+    home = shard_columns("doc_id", shards, seed)
+    sizes = docs.groupBy(home["shard"].alias("shard")).agg(F.sum(size)).collect()
     buckets = dict.fromkeys(range(shards), 1) | {shard: -(-size // bucket_bytes) for shard, size in sizes}
-    return placed.withColumn("_bucket", F.pmod("_salt", F.array(*[F.lit(buckets[i]).cast("long") for i in range(shards)])[F.col("shard")]))
+    numbered = docs.select(F.struct(*docs.columns).alias("row"), *[c.alias(n) for n, c in home.items()], F.monotonically_increasing_id().alias("at"))
+    salted = numbered.withColumn("order", F.xxhash64(F.lit(seed + 1), "row.doc_id", "at")).drop("at")
+    return salted.withColumn("bucket", F.pmod("order", F.array(*[F.lit(buckets[i]).cast("long") for i in range(shards)])[F.col("shard")]))
 
 
 def write_shards(
@@ -41,33 +39,27 @@ def write_shards(
 ) -> DataFrame:
     """Write ``docs`` as ``shards`` shuffled shards below ``out_dir`` and return them as stored.
 
-    Adds ``shard`` (also the folder), ``grown_shard`` (the shard if there were one more) and ``slot``, the
-    record's place in its shard, without gaps from 0. Input columns of these names are replaced. Null and
-    empty texts are records like any other, rows that repeat a doc_id share its shard, and a null doc_id
-    counts as one more id. An empty table gives no files and no rows.
+    Adds ``shard`` (also the folder), ``grown_shard`` (the shard if there were one more), ``bucket`` and ``place`` (the
+    record's bucket in its shard and place in that), and to the returned rows ``slot``, its place in the shard, without
+    gaps from 0. Input columns of these names are replaced. Null and empty texts are records like any other, rows that
+    repeat a doc_id share its shard, and a null doc_id counts as one more id. An empty table gives no files and no rows.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "grown_shard", "slot")
-    placed = in_buckets(docs, shards, bucket_bytes, seed)
-    offsets = (
-        placed.groupBy("shard", "_bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("shard").alias("o_shard"),
-            F.col("_bucket").alias("o_bucket"),
-            (F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket")) - F.col("n")).alias("offset"),
-        )
-    )
-    record = F.struct(F.xxhash64(F.lit(seed + 2), "_salt").alias("order"), F.struct(*docs.columns, "grown_shard").alias("row"))
+    docs = docs.drop("shard", "grown_shard", "bucket", "place", "slot")
+    record = F.struct(F.xxhash64(F.lit(seed + 2), "order").alias("order"), "row", "grown_shard")
     shuffled = (
-        placed.groupBy("shard", "_bucket")
+        in_buckets(docs, shards, bucket_bytes, seed)
+        .groupBy("shard", "bucket")
         .agg(F.collect_list(record).alias("records"))
-        .join(offsets, (F.col("shard") == F.col("o_shard")) & (F.col("_bucket") == F.col("o_bucket")))
-        .select("shard", "offset", F.posexplode(F.shuffle(F.sort_array("records"), seed)).alias("at", "record"))
-        .select("record.row.*", "shard", (F.col("offset") + F.col("at")).alias("slot"))
+        .select("shard", "bucket", F.posexplode(F.shuffle(F.sort_array("records"), seed)).alias("place", "record"))
+        .select("record.row.*", "record.grown_shard", "bucket", "place", "shard")
     )
     shuffled.write.partitionBy("shard").parquet(out_dir)
-    return spark.read.schema(shuffled.schema).parquet(out_dir)
+    written = spark.read.schema(shuffled.schema).parquet(out_dir)
+    sizes = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
+    offsets = sizes.select("shard", "bucket", before.alias("slot"))
+    return written.join(offsets, ["shard", "bucket"]).withColumn("slot", F.col("slot") + F.col("place"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import uuid
+import zlib
 
-from carepulse.llm.sharding import in_buckets, write_shards
+from carepulse.llm.sharding import document_shards, in_buckets, write_shards
 from carepulse.session import checkpoint_root
 
 
@@ -28,5 +29,14 @@ def test_odd_rows(spark, odd_docs, no_docs):
 
 def test_rows_of_one_id_spread_over_buckets(spark):
     docs = spark.createDataFrame([(i if i % 3 else None, "x" * 84) for i in range(3000)], "doc_id long, text string")
-    rows = in_buckets(docs, 7, 5000, 23).groupBy("shard", "_bucket").count().collect()
+    rows = in_buckets(docs, 7, 5000, 23).groupBy("shard", "bucket").count().collect()
     assert sum(r["count"] for r in rows) == 3000 and max(r["count"] for r in rows) <= 100  # 50 rows of 100 bytes on average
+
+
+def test_sizes_and_checksums_of_a_folder(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.collect()]
+    found = document_shards(spark, str(tmp_path)).collect()
+    order = lambda row: (row[0] is None, row)
+    assert sorted(((r.doc_id, r.size, r.text_crc32) for r in found), key=order) == sorted(((i, len(t) + 16, zlib.crc32(t)) for i, t in texts), key=order)
+    assert {(r.shard, r.slot) for r in found} == {(s, i) for s in range(40) for i in range(sum(r.shard == s for r in found))}
