@@ -32,25 +32,38 @@ BLOCK_COUNTS = 4_000_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n`` occurrences and ``docs`` documents with the term; null columns count as ''."""
+    """Per batch of ``docs``, ``lang`` and ``term``: ``docs`` with the term, and its ``counts`` in each of ``sources``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-            for group in zip(*(column.to_pylist() for column in batch.columns)):
-                lang, source, text = (value or "" for value in group)
+            occurrences, documents = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 terms = TERM.findall(text.encode().translate(LOWER).decode())
-                occurrences[lang, source].update(terms)
-                documents[lang, source].update(set(terms))
-            for (lang, source), found in occurrences.items():
-                seen = documents[lang, source]
-                columns = [pa.repeat(lang, len(found)), pa.repeat(source, len(found)), pa.array(found.keys(), pa.string())]
-                numbers = [pa.array(found.values(), pa.int64()), pa.array(map(seen.__getitem__, found), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns + numbers, ["lang", "source", "term", "n", "docs"])
+                occurrences[lang][source].update(terms)
+                documents[lang].update(set(terms))
+            for lang, seen in documents.items():
+                sources, counts = {term: [] for term in seen}, {term: [] for term in seen}
+                for source, found in occurrences[lang].items():
+                    for term, n in found.items():
+                        sources[term].append(source)
+                        counts[term].append(n)
+                lists = [pa.array(sources.values(), pa.list_(pa.string())), pa.array(counts.values(), pa.list_(pa.int64()))]
+                columns = [pa.repeat(lang, len(seen)), pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "docs", "sources", "counts"])
 
-    parts = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    # each batch is summed up already; dealt out by term, the rows serve both this sum and the one over sources
-    return parts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return docs.select("lang", "source", "text").mapInArrow(count, "lang string, term string, docs long, sources array<string>, counts array<long>")
+
+
+def vocabulary(docs: DataFrame, least_docs: int) -> DataFrame:
+    """Terms in at least ``least_docs`` documents of a language: ``lang_n`` occurrences there and ``n`` in each source.
+
+    The rows are dealt out by term once, for the number of documents as well as for both sums.
+    """
+    everywhere = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    common = term_counts(docs).withColumn("docs", everywhere).filter(F.col("docs") >= least_docs)
+    counts = common.select("lang", "term", F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
+    summed = counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    return summed.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("by_source"))
 
 
 def shares(counts: np.ndarray, total: int) -> np.ndarray:
@@ -105,10 +118,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     in its language has no pairs, repeated rows count each time, other columns are left out, and an empty table gives no rows.
     """
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(named), "term-counts")
-    by_source = F.sort_array(F.collect_list(F.struct("source", "n")))
-    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), by_source.alias("by_source"))
-    terms = stored(terms.filter(F.col("docs") >= least_docs), "vocabulary")
+    terms = stored(vocabulary(named, least_docs), "vocabulary")
     used = terms.select("lang", "term", "lang_n", F.explode("by_source").alias("of")).select("lang", "term", "lang_n", "of.source", "of.n")
 
     smoothing = 2 * F.coalesce("terms", F.lit(0))
