@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.storage import stored
 from carepulse.session import job_dir
 
 #: Bytes counted for each record besides its text.
@@ -58,7 +59,7 @@ def write_shards(
     written = spark.read.schema(shuffled.schema).parquet(out_dir)
     sizes = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
-    offsets = sizes.select("shard", "bucket", before.alias("slot"))
+    offsets = stored(sizes.select("shard", "bucket", before.alias("slot")), "bucket-offsets")  # of known size: no shuffle while small
     return written.join(offsets, ["shard", "bucket"]).withColumn("slot", F.col("slot") + F.col("place"))
 
 
