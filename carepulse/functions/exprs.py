@@ -98,6 +98,13 @@ def id_list(ids: "Iterable[int] | int | str | None") -> list[int]:
     return [int(i) for i in ids]
 
 
+def require_within(low: float, high: float, **arguments: float) -> None:
+    """Refuse arguments outside ``low``..``high``."""
+    for name, value in arguments.items():
+        if not low <= value <= high:
+            raise ValueError(f"{name} must lie in {low}..{high}")
+
+
 def where_in(df: DataFrame, column: str, ids: "Iterable[int] | int | str | None") -> DataFrame:
     """Keep rows whose ``column`` is listed; no ids means no filter."""
     wanted = id_list(ids)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import AS_OF, as_date, pct, round2, ts_lit, where_date_between, where_in
+from carepulse.functions.exprs import AS_OF, as_date, pct, require_within, round2, ts_lit, where_date_between, where_in
 from carepulse.operators.stays import stays as stays_of
 from carepulse.plans.sql_parts import STAYS_CTE
 from carepulse.plans.summary import filtered_admissions
@@ -191,7 +191,8 @@ def threshold_alerts(
     spark: SparkSession, source, branch_ids=None, bed_threshold: float = 85, icu_threshold: float = 90,
     doctor_threshold: float = 95, date_from=None, date_to=None, as_of=AS_OF,
 ) -> DataFrame:
-    """Bed, ICU and doctor threshold alerts of one period in one list with readable messages."""
+    """Bed, ICU and doctor threshold alerts of one period in one list with readable messages. Thresholds lie in 50..100 %."""
+    require_within(50, 100, bed_threshold=bed_threshold, icu_threshold=icu_threshold, doctor_threshold=doctor_threshold)
     t = tables_of(spark, source)
     start, end = alert_window(date_from, date_to, as_of)
     name, day = F.col("branch_name"), F.date_format("record_date", "yyyy-MM-dd")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import AS_OF, as_date, pct, round2, ts_lit, utc_date, where_in
+from carepulse.functions.exprs import AS_OF, as_date, pct, require_within, round2, ts_lit, utc_date, where_in
 from carepulse.operators.trend import days_since, horizon_dates, linear_fit
 from carepulse.plans.trends import census_with_branch_pct
 from carepulse.sources.tables import Tables, tables_of
@@ -22,8 +22,9 @@ def admission_moving_average(
     """Daily admissions since ``as_of - days`` with a trailing ``window_days``-row moving average.
 
     The window runs over the daily aggregate (one row per calendar day), so its single ordered partition
-    is bounded by the number of days, not by the number of admissions.
+    is bounded by the number of days, not by the number of admissions. ``days`` lies in 7..365.
     """
+    require_within(7, 365, days=days)
     t = tables_of(spark, source)
     admissions = where_in(t.admissions, "branch_id", branch_ids).filter(
         F.col("admission_at") >= ts_lit(as_date(as_of) - dt.timedelta(days=days))
@@ -72,7 +73,8 @@ def occupancy_moving_rows(t: Tables, branch_id=None, days_lookback: int = 14, th
 def occupancy_moving_average(
     spark: SparkSession, source, branch_id=None, days_lookback: int = 14, threshold: float = 85, as_of=AS_OF
 ) -> DataFrame:
-    """Daily mean bed occupancy per branch with a 7-row moving average and a threshold flag."""
+    """Daily mean bed occupancy per branch with a 7-row moving average and a threshold flag, over the last 7..90 days."""
+    require_within(7, 90, days_lookback=days_lookback)
     return occupancy_moving_rows(tables_of(spark, source), branch_id, days_lookback, threshold, as_of)
 
 
