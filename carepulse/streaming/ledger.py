@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.stays import DISCHARGE_COLUMNS
 from carepulse.sources.schemas import SCHEMAS
-from carepulse.streaming.tables import append_if_absent, id_block, merge_partitions, read_table
+from carepulse.streaming.tables import append_if_absent, id_block, in_blocks, merge_partitions, read_table, touched_blocks
 
 BLOCK = "id_block"
 ADMISSION_COLUMNS = tuple(SCHEMAS["admissions"].fieldNames())
@@ -69,6 +69,27 @@ class StayLedger:
         merge_partitions(self.spark, self.path("current_discharges"), incoming, BLOCK, combine)
         return result.get("changed", incoming.limit(0))
 
+    def to_apply(self, admissions: DataFrame, discharges: DataFrame) -> DataFrame:
+        """The rows of a batch that merging it will add: new admissions, and discharges that become current."""
+
+        def stored(name: str, rows: DataFrame) -> DataFrame | None:
+            blocks = touched_blocks(rows.withColumn(BLOCK, id_block("admission_id", self.block_size)), BLOCK)
+            table = self.table(name)
+            return table.filter(in_blocks(BLOCK, blocks)) if table is not None else None
+
+        fresh = admissions.dropDuplicates(["admission_id"])
+        known = stored("admissions", fresh)
+        if known is not None:
+            fresh = fresh.join(known.select("admission_id"), "admission_id", "left_anti")
+        newest = Window.partitionBy("admission_id").orderBy(F.col("created_at").desc(), F.col("discharge_id").desc())
+        latest = discharges.filter(F.col("admission_id").isNotNull()).withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r")
+        current = stored("current_discharges", latest)
+        if current is not None:
+            as_new = current.select("admission_id", F.col("created_at").alias("known_at"), F.col("discharge_id").alias("known_id"))
+            older = (F.col("known_at") < F.col("created_at")) | ((F.col("known_at") == F.col("created_at")) & (F.col("known_id") < F.col("discharge_id")))
+            latest = latest.join(as_new, "admission_id", "left").filter(F.col("known_id").isNull() | older).drop("known_at", "known_id")
+        return fresh.unionByName(latest)
+
     def current_discharges(self) -> DataFrame:
         table = self.table("current_discharges")
         return table.select(*DISCHARGE_COLUMNS) if table is not None else self.spark.createDataFrame([], SCHEMAS["discharges"])

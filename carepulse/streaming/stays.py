@@ -61,25 +61,25 @@ def run_stay_load(
     """Load admissions and discharges batches into ``<root>/current_stays``; returns that table.
 
     ``<root>/audit`` gets one row per daily batch and micro-batch: rows read and rows applied (new
-    admissions plus discharges that became current).
+    admissions plus discharges that became current). Rows outside ``batch_date`` folders belong to the
+    day they were created.
     """
     ledger = StayLedger(spark, root, block_size)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = batch.withColumn("batch_date", F.coalesce("batch_date", F.to_date("created_at"))).checkpoint()
         admissions, discharges = _split(batch)
-        inserted = ledger.add_admissions(admissions)
-        changed = ledger.merge_discharges(discharges)
-        ledger.refresh_stays(batch.select("admission_id"))  # all of them: a repeated batch inserts nothing new
-        applied = inserted.select("created_at").unionByName(changed.select("created_at")).groupBy(
-            F.to_date("created_at").alias("batch_date")
-        ).agg(F.count("*").alias("rows_applied"))
+        applied = ledger.to_apply(admissions, discharges).groupBy("batch_date").agg(F.count("*").alias("rows_applied"))
         read = batch.groupBy("batch_date").agg(F.count("*").alias("rows_read"))
         audit = read.join(applied, "batch_date", "left").select(
             F.lit(batch_id).cast("long").alias("micro_batch"), "batch_date", "rows_read",
             F.coalesce("rows_applied", F.lit(0)).alias("rows_applied"),
         )
+        # written before the rows are merged: a batch that is repeated after a stop keeps its first count
         append_if_absent(spark, ledger.path("audit"), audit, ["micro_batch", "batch_date"], "batch_date")
+        ledger.add_admissions(admissions)
+        ledger.merge_discharges(discharges)
+        ledger.refresh_stays(batch.select("admission_id"))  # all of them: a repeated batch inserts nothing new
 
     stream = stay_events(spark, admissions_landing, discharges_landing, files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(apply), checkpoint)

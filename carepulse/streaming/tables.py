@@ -54,6 +54,12 @@ def touched_blocks(updates: DataFrame, block: str) -> list:
     return [r[block] for r in updates.select(block).distinct().collect()]
 
 
+def in_blocks(block: str, blocks: list) -> Column:
+    """Rows of one of ``blocks``, of which one may be null."""
+    listed = F.col(block).isin([b for b in blocks if b is not None])
+    return listed | F.col(block).isNull() if None in blocks else listed
+
+
 def merge_partitions(
     spark: SparkSession,
     path: str,
@@ -78,7 +84,7 @@ def merge_partitions(
         return updates
     existing = read_table(spark, path)
     if existing is not None:
-        existing = existing.filter(F.col(block).isin(blocks))
+        existing = existing.filter(in_blocks(block, blocks))
         if deletes:
             existing = existing.filter("active")
     merged = combine(existing, updates).checkpoint()
