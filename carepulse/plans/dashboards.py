@@ -41,11 +41,6 @@ def procedure_volume_by_department(
     )
 
 
-PROCEDURE_VOLUME_BY_DEPARTMENT_SQL = f"""
-WITH v AS ({views.PROCEDURE_VOLUME_VIEW_SQL})
-SELECT department_id, department_name, branch_id, branch_name, sum(procedure_count) AS procedure_count
-FROM v GROUP BY 1, 2, 3, 4"""
-
 
 def alos_by_department(spark: SparkSession, source, branch_ids=None, date_from=None, date_to=None) -> DataFrame:
     """Mean stay per department weighting every stay equally (not a mean of daily means)."""
@@ -127,12 +122,6 @@ def emergency_scheduled_split(spark: SparkSession, source, branch_ids=None, mont
     )
 
 
-EMERGENCY_SCHEDULED_SPLIT_SQL = f"""
-WITH v AS ({views.EMERGENCY_SCHEDULED_RATIO_SQL})
-SELECT COALESCE(sum(emergency_count), 0) AS emergency_count, COALESCE(sum(scheduled_count), 0) AS scheduled_count,
-       COALESCE(sum(total_admissions), 0) - COALESCE(sum(emergency_count), 0) - COALESCE(sum(scheduled_count), 0) AS other_count
-FROM v"""
-
 
 def occupancy_by_department(spark: SparkSession, source, branch_ids=None, date_from=None, date_to=None) -> DataFrame:
     """Mean bed occupancy per department name; whole-branch readings form the null-name group."""

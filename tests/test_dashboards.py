@@ -9,11 +9,9 @@ from carepulse.plans import views
 from tests.compare import assert_same_rows
 
 CASES = [
-    (d.procedure_volume_by_department, d.PROCEDURE_VOLUME_BY_DEPARTMENT_SQL),
     (d.alos_by_department, d.ALOS_BY_DEPARTMENT_SQL),
     (d.admission_drilldown, d.ADMISSION_DRILLDOWN_SQL),
     (d.monthly_admission_discharge_line, d.MONTHLY_ADMISSION_DISCHARGE_LINE_SQL),
-    (d.emergency_scheduled_split, d.EMERGENCY_SCHEDULED_SPLIT_SQL),
     (d.hourly_branch_occupancy, d.HOURLY_BRANCH_OCCUPANCY_SQL),
     (d.dashboard_kpi_summary, d.DASHBOARD_KPI_SUMMARY_SQL),
     (d.dashboard_branch_comparison, d.DASHBOARD_BRANCH_COMPARISON_SQL),

@@ -11,8 +11,6 @@ CASES = [
     (views.alos_view, views.ALOS_VIEW_SQL),
     (views.admission_discharge_counts, views.ADMISSION_DISCHARGE_COUNTS_SQL),
     (views.readmission_rate_view, views.READMISSION_RATE_VIEW_SQL),
-    (views.procedure_volume_view, views.PROCEDURE_VOLUME_VIEW_SQL),
-    (views.emergency_scheduled_ratio, views.EMERGENCY_SCHEDULED_RATIO_SQL),
     (views.cost_per_discharge_view, views.COST_PER_DISCHARGE_VIEW_SQL),
     (views.outcome_distribution_view, views.OUTCOME_DISTRIBUTION_VIEW_SQL),
     (views.executive_snapshot, views.EXECUTIVE_SNAPSHOT_SQL),

@@ -65,6 +65,37 @@ def test_no_shortage_where_no_capacity_is_entered(spark, feeds):
     assert {(r.branch_id, r.shortage_risk) for r in rows} == {(1, True), (2, False)}
 
 
+def test_case_mix_counts_every_admission_of_a_known_department(spark, feeds):
+    june, may = dt.datetime(2026, 6, 30, 23, 59, tzinfo=dt.timezone.utc), dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    kinds = [(june, "Emergency", 10), (june, "Transfer", 10), (june, "emergency", 10), (may, "Scheduled", 10), (may, "Emergency", 99)]
+    rows = [dict(admission_id=i, patient_id=i, branch_id=1, department_id=d, admission_type=k, admission_at=at) for i, (at, k, d) in enumerate(kinds)]
+    given = feeds.with_frames(admissions=frame(spark, "admissions", rows))
+    found = views.emergency_scheduled_ratio(spark, given).orderBy("period_month").collect()
+    assert [(r.period_month.month, r.emergency_count, r.scheduled_count, r.total_admissions, r.emergency_pct, r.scheduled_pct) for r in found] == [
+        (5, 0, 1, 1, 0.0, 100.0), (6, 1, 1, 3, 33.33, 33.33)
+    ]
+    assert [tuple(r) for r in dashboards.emergency_scheduled_split(spark, given).collect()] == [(1, 2, 1)]
+    assert [tuple(r) for r in dashboards.emergency_scheduled_split(spark, given, month_from="2026-06-01").collect()] == [(1, 1, 1)]
+
+
+def test_procedures_count_once_by_day_and_known_code(spark, feeds):
+    at = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
+    stay = dict(admission_id=1, patient_id=1, branch_id=1, department_id=10, admission_at=at)
+    done = [(1, "A", at), (1, "A", at), (2, "A", at), (3, "a", at), (4, "A", at + dt.timedelta(days=1)), (5, "B", at)]
+    records = [dict(procedure_record_id=i, admission_id=1, procedure_code=c, performed_at=t) for i, c, t in done]
+    codes = [dict(procedure_code=c, description=f"code {c}") for c in "AB"]
+    given = feeds.with_frames(
+        admissions=frame(spark, "admissions", [stay]), procedures=frame(spark, "procedures", records), procedure_codes=frame(spark, "procedure_codes", codes)
+    )
+    found = views.procedure_volume_view(spark, given).collect()
+    assert sorted((r.period_date.day, r.procedure_code, r.procedure_description, r.procedure_count) for r in found) == [
+        (1, "A", "code A", 2), (1, "B", "code B", 1), (2, "A", "code A", 1)
+    ]
+    assert [(r.department_name, r.branch_name, r.procedure_count) for r in dashboards.procedure_volume_by_department(spark, given).collect()] == [
+        ("Intensive care", "North", 4)
+    ]
+
+
 def test_csv_exports_keep_texts_as_they_are(spark):
     texts = [" outer ", 'say "ward"', "two\nlines", "", None, "a,b", "back\\slash", '"', "\\"]
     rows = list(enumerate(texts))
