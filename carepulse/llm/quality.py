@@ -190,8 +190,11 @@ def _batches(texts: pd.Series, characters: int = 1 << 20) -> Iterator[list[str]]
         yield batch
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(gram, n)``: how often each character 4-gram occurs in all texts."""
+def count_ngrams(docs: DataFrame, symbol_share: float = 0.02) -> DataFrame:
+    """``(gram, n)``: how often each character 4-gram occurs in all texts with at most this share of symbols.
+
+    Texts strewn with symbols would otherwise teach the model that symbols are to be expected.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams, counts = np.empty(0, np.int32), np.empty(0)
@@ -201,6 +204,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                 whole = np.ones(len(codes), bool)
                 for lead in range(ORDER - 1):
                     whole[starts[:-1] + lead] = False
+                kinds = codes % CLASSES
+                symbols = np.add.reduceat((kinds >= 37) & (kinds < 45), starts[:-1], dtype=np.int64)
+                whole &= np.repeat(symbols <= symbol_share * np.diff(starts), np.diff(starts))
                 found, n = np.unique(codes[whole], return_counts=True)
                 grams, at = np.unique(np.concatenate([grams, found]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]))
@@ -210,8 +216,10 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 
 def fit_model(docs: DataFrame) -> CharacterModel | None:
-    """The model of all texts; none if there is no document."""
+    """The model of all prose, or of all texts where each is strewn with symbols; none if there is no document."""
     table = count_ngrams(docs).toPandas()
+    if table.empty:
+        table = count_ngrams(docs, symbol_share=1.0).toPandas()
     return CharacterModel.fit(table["gram"].to_numpy(), table["n"].to_numpy()) if len(table) else None
 
 
@@ -234,7 +242,7 @@ def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:
 
 def quality_bands(scored: DataFrame, width: float = 3.0) -> DataFrame:
     """Per language the log perplexities ``low`` and ``high`` and the familiarity ``strange``: ``width`` interquartile
-    ranges beyond the quartiles."""
+    ranges beyond the quartiles of the documents that pass the counting rules. ``spread`` and ``f_spread`` are those distances."""
     quartiles = lambda name: F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.75)), 10_000)
     spread = lambda q: width * F.greatest(F.col(q)[1] - F.col(q)[0], F.lit(0.02))
     return (
@@ -246,10 +254,26 @@ def quality_bands(scored: DataFrame, width: float = 3.0) -> DataFrame:
             (F.col("q")[0] - spread("q")).alias("low"),
             (F.col("q")[1] + spread("q")).alias("high"),
             (F.col("f")[0] - spread("f")).alias("strange"),
+            spread("q").alias("spread"),
+            spread("f").alias("f_spread"),
         )
     )
 
 
+def _slack(usual_words: int = 50) -> Column:
+    """By how many spreads a band is wider for a document of few words: means over n words vary with 1 / sqrt(n)."""
+    return F.greatest(F.sqrt(usual_words / F.greatest("n_words", F.lit(1))), F.lit(1.0)) - 1
+
+
+def _spelling_in_band() -> Column:
+    more = _slack() * F.col("spread")
+    return F.col("log_perplexity").between(F.col("low") - more, F.col("high") + more)
+
+
+def _wording_in_band() -> Column:
+    return F.col("familiarity") >= F.col("strange") - _slack() * F.col("f_spread")
+
+
 def _with_familiarity(scored: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(scored.join(familiarity(docs), "text_key", "left"), "quality-wording")
 
@@ -270,14 +294,16 @@ def quality_verdicts(docs: DataFrame, width: float = 3.0) -> DataFrame:
     )
     scored = _with_familiarity(scored, docs).drop("text_key")
     banded = scored.join(F.broadcast(quality_bands(scored, width)), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-    inside = F.col("log_perplexity").between(F.col("low"), F.col("high")) & (F.col("familiarity") >= F.col("strange"))
+    inside = _spelling_in_band() & _wording_in_band()
     return banded.select(*scored.columns, base_failed().alias("base_failed"), (~base_failed() & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
-def reject_low_quality(docs: DataFrame, width: float = 3.0) -> DataFrame:
-    """``docs`` without the documents that :func:`quality_verdicts` rejects.
+def reject_low_quality(docs: DataFrame, width: float = 3.0, min_words: int = 50) -> DataFrame:
+    """``docs`` without the documents that :func:`quality_verdicts` rejects, or that have fewer than ``min_words`` words.
 
-    The texts are scored once for the bands and once more to filter them where they are, so that rows without a usable
+    With a lower ``min_words``, short documents are judged by their repetitions, spelling and wording alone, within bands that
+    are wider the fewer words they have. Languages without any document of usual length have no bands, and keep all others.
+    Null and empty texts go. The texts are scored once for the bands and once more to filter them where they are, so that rows without a usable
     doc_id keep their own verdicts. Texts of strange wording are taken out by a join with their hashes, which are few.
     """
     score = _scores(docs.sparkSession, fit_model(docs))
@@ -285,9 +311,10 @@ def reject_low_quality(docs: DataFrame, width: float = 3.0) -> DataFrame:
     scored = _with_familiarity(scored, docs.select(_text_key(), "text"))
     bands = F.broadcast(quality_bands(scored, width))
     in_lang = F.col("lang").eqNullSafe(F.col("band_lang"))
-    strange = scored.filter(~base_failed()).join(bands, in_lang).filter(F.col("familiarity") < F.col("strange")).select("text_key").distinct()
+    passed = ~base_failed(max(min_words, 1))
+    strange = scored.filter(passed).join(bands, in_lang).filter(~_wording_in_band()).select("text_key").distinct()
     judged = docs.select(F.struct(*docs.columns).alias("doc"), _text_key(), "lang", score.alias("score")).select("doc", "text_key", "lang", "score.*")
-    kept = judged.filter(~base_failed()).join(bands, in_lang).filter(F.col("log_perplexity").between(F.col("low"), F.col("high")))
+    kept = judged.filter(passed).join(bands, in_lang, "left").filter(F.coalesce(_spelling_in_band(), F.lit(True)))
     return kept.join(strange, "text_key", "left_anti").select("doc.*")
 
 

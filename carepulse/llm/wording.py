@@ -160,7 +160,7 @@ def familiarity(docs: DataFrame) -> DataFrame:
             sums, sent = batch_parts(pairs, texts, len(keys), parts)
             head = np.empty(len(keys), [("key", "<i8"), ("n", "<i8")])
             head["key"], head["n"] = keys, np.bincount(texts, minlength=len(keys))
-            rows = [(batch, -1 - batch % 61, head.tobytes(), sums.astype("<f4").tobytes()), *((batch, p, None, data) for p, data in sent)]
+            rows = [(batch, -1 - batch, head.tobytes(), sums.astype("<f4").tobytes()), *((batch, p, None, data) for p, data in sent)]
             return pd.DataFrame(rows, columns=["batch", "part", "keys", "data"])
 
         for frame in frames:

@@ -66,3 +66,17 @@ def test_words_in_senseless_order_and_garbled_capitals_are_rejected(spark):
     kept = {r.doc_id for r in reject_low_quality(docs).collect()}
     assert len(kept) >= 297 and max(kept) < 1000
     assert {r.doc_id for r in quality_verdicts(docs).filter("kept").collect()} == kept
+
+
+def test_symbols_stay_surprising_and_short_prose_can_stay(spark):
+    # Made up for the test: a quarter of the texts are strewn with symbols, so a model that learnt from them would expect symbols.
+    rng = random.Random(4)
+    good = [(i, prose(rng)) for i in range(300)]
+    short = [(1000 + i, prose(rng, 12)) for i in range(20)]
+    strewn = [(2000 + i, prose(rng).replace(" ", rng.choice(["### ", "$$$ ", " | "]))) for i in range(100)]
+    docs = spark.createDataFrame(good + short + strewn, "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    kept = {r.doc_id for r in reject_low_quality(docs, min_words=1).collect()}
+    assert len(kept & set(range(300))) >= 297 and len(kept & set(range(1000, 1020))) >= 19 and max(kept) < 2000
+    assert max(r.doc_id for r in reject_low_quality(docs).collect()) < 1000
+    only = docs.filter("doc_id >= 2000")
+    assert reject_low_quality(only).count() > 50  # no other prose to learn from
