@@ -18,7 +18,8 @@ from carepulse.llm.toxicity import reject_toxic
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return reject_low_quality(docs)
+    """Short documents stay if they read like the others: packing has a place for them."""
+    return reject_low_quality(docs, min_words=1)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs).drop("ids")
+    """Every piece with its token ids, ready to be trained on."""
+    return pack_documents(docs)
 
 
 STAGES = [
