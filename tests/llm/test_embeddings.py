@@ -51,6 +51,28 @@ def test_links_match_brute_force_over_many_cells(spark):
 
 
 def test_a_pair_counts_in_the_smallest_cell_that_both_are_in():
-    rows = pd.DataFrame({"id": [1, 2], "copies": 1, "vector": [[1.0, 0.0], [1.0, 0.1]], "cells": [[5, 7, 3], [9, 3, 7]], "side": 0, "alone": True})
+    codes, factor = embeddings.binary_codes(np.array([[1.0, 0.0], [0.995, 0.0995]]))
+    rows = pd.DataFrame({"id": [1, 2], "copies": 1, "vector": [[1.0, 0.0], [1.0, 0.1]], "code": list(map(bytes, codes)), "factor": factor, "cells": [[5, 7, 3], [9, 3, 7]], "side": 0, "alone": True})
     assert embeddings.compare_tile(rows.assign(cell=3), 0.9).links.tolist() == [1, 1, 0]
     assert embeddings.compare_tile(rows.assign(cell=7), 0.9).empty
+
+
+def test_null_and_repeated_ids_keep_their_own_links(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.01]), (5, [0.0, 1.0]), (7, [0.0, 2.0]), (8, [0.01, 1.0]), (None, [-1.0, 0.0]), (None, None)]
+    found = near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(((r.vec_id, *r[1:]) for r in found), key=str) == sorted(
+        [(None, 1, 5, False), (5, 1, 5, True), (5, 2, 5, True), (7, 2, 5, False), (8, 2, 5, False), (None, 0, None, True), (None, 0, None, True)], key=str
+    )
+
+
+def test_vectors_that_all_point_one_way_are_still_split(spark):
+    rng = np.random.default_rng(7)
+    common = rng.normal(size=64)
+    own = np.repeat(rng.normal(size=(1500, 64)), 4, 0) + rng.normal(size=(6000, 64)) * 0.35
+    vectors = (2.5 * common + own).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (units[::7] @ units[::11].T).mean() > 0.75
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    found = near_duplicate_embeddings(table).toPandas().sort_values("vec_id")
+    links, _ = brute_force(vectors.astype(np.float64))
+    assert found.n_links.sum() >= 0.9 * links.sum() and (found.n_links <= links).all()
