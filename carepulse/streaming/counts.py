@@ -44,7 +44,7 @@ def run_admission_counts(
         rows = batch.select("admission_id", "branch_id", F.to_date("admission_at").alias("admission_date"))
         counted = touched_days(spark, f"{target}_seen", rows, "admission_id", "admission_date")
         counts = counted.groupBy("branch_id", "admission_date", "month").agg(F.count("*").alias("admissions"))
-        merge_partitions(spark, target, counts, "month", combine)
+        merge_partitions(spark, target, counts.checkpoint(), "month", combine)
 
     run_until_drained(feed_stream(spark, "admissions", landing, files_per_trigger).writeStream.foreachBatch(upsert), checkpoint)
     table = read_table(spark, target)
@@ -81,7 +81,7 @@ def run_census_alerts(
             .groupBy("branch_id", "record_date", "month")
             .agg(F.avg(pct("beds_occupied", "bed_count")).alias("value_pct"))
         )
-        merge_partitions(spark, target, days, "month", combine, deletes=True)
+        merge_partitions(spark, target, days.checkpoint(), "month", combine, deletes=True)
 
     stream = feed_stream(spark, "resource_allocation", landing, files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(upsert), checkpoint)
@@ -123,7 +123,7 @@ def run_occupancy_average(
         last_seven = Window.partitionBy("branch_id").orderBy("record_date").rowsBetween(-6, 0)
         daily = daily.join(touched, key, "left").withColumn("affected", F.max("touched").over(last_seven))
         averages = with_moving_average(daily, threshold, "month", "affected").filter("affected").drop("affected")
-        merge_partitions(spark, target, averages, "month", combine)
+        merge_partitions(spark, target, averages.checkpoint(), "month", combine)
 
     stream = feed_stream(spark, "resource_allocation", landing, files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(upsert), checkpoint)

@@ -14,8 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.stays import DISCHARGE_COLUMNS
+from carepulse.session import checkpoint_root
 from carepulse.sources.schemas import SCHEMAS
-from carepulse.streaming.tables import append_if_absent, id_block, in_blocks, merge_partitions, read_table, touched_blocks
+from carepulse.streaming.tables import (
+    absent_rows,
+    append_if_absent,
+    id_block,
+    merge_partitions,
+    read_table,
+    replace_by,
+    stored_rows,
+    touched_blocks,
+)
 
 BLOCK = "id_block"
 ADMISSION_COLUMNS = tuple(SCHEMAS["admissions"].fieldNames())
@@ -28,6 +38,7 @@ class StayLedger:
         self.spark = spark
         self.root = root.rstrip("/")
         self.block_size = block_size
+        checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -35,60 +46,52 @@ class StayLedger:
     def table(self, name: str) -> DataFrame | None:
         return read_table(self.spark, self.path(name))
 
-    def add_admissions(self, rows: DataFrame) -> DataFrame:
-        """Insert admissions not seen before; returns the inserted rows."""
-        keyed = rows.select(*ADMISSION_COLUMNS).withColumn(BLOCK, id_block("admission_id", self.block_size))
-        return append_if_absent(self.spark, self.path("admissions"), keyed, ["admission_id"], BLOCK)
+    def in_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BLOCK, id_block("admission_id", self.block_size))
 
-    def merge_discharges(self, rows: DataFrame) -> DataFrame:
-        """Merge discharge rows (corrections included); returns the rows that became current.
+    def new_admissions(self, rows: DataFrame) -> DataFrame:
+        """The admissions of a batch that are not stored yet, once each."""
+        return absent_rows(self.spark, self.path("admissions"), self.in_block(rows), ["admission_id"], BLOCK)
+
+    def add_admissions(self, rows: DataFrame) -> None:
+        """Insert admissions not seen before."""
+        keyed = self.in_block(rows.select(*ADMISSION_COLUMNS))
+        append_if_absent(self.spark, self.path("admissions"), keyed, ["admission_id"], BLOCK)
+
+    def rank_discharges(self, rows: DataFrame) -> DataFrame:
+        """The discharges of a batch beside the stored ones of the same admissions, newest first.
+
+        ``place`` 1 is the current discharge of its admission, whose id is ``current_id``; ``stored`` tells
+        stored rows from those of the batch.
+        """
+        incoming = self.in_block(rows.filter(F.col("admission_id").isNotNull())).withColumn("stored", F.lit(False))
+        candidates = incoming
+        existing = stored_rows(self.spark, self.path("current_discharges"), BLOCK, touched_blocks(incoming, BLOCK))
+        if existing is not None:
+            rivals = existing.join(incoming.select("admission_id"), "admission_id", "left_semi").withColumn("stored", F.lit(True))
+            candidates = incoming.unionByName(rivals, allowMissingColumns=True)
+        newest = Window.partitionBy("admission_id").orderBy(
+            F.col("created_at").desc(), F.col("discharge_id").desc(), F.col("stored").desc()
+        )
+        return candidates.select("*", F.row_number().over(newest).alias("place"), F.first("discharge_id").over(newest).alias("current_id"))
+
+    def merge_discharges(self, rows: DataFrame) -> None:
+        """Merge discharge rows, corrections included, into the current discharges."""
+        self.merge_ranked(self.rank_discharges(rows.select(*DISCHARGE_COLUMNS)).checkpoint())
+
+    def merge_ranked(self, ranked: DataFrame) -> None:
+        """Store the discharges of :meth:`rank_discharges` that became current.
 
         Rows that lose (an older stored row replaced by a newer one, or an incoming row older than the
         stored one) go to ``discharge_history`` with the time they were replaced, before they leave the
         current table.
         """
-        incoming = rows.select(*DISCHARGE_COLUMNS).filter(F.col("admission_id").isNotNull()).dropDuplicates(["discharge_id"])
-        incoming = incoming.withColumn(BLOCK, id_block("admission_id", self.block_size))
-        newest = Window.partitionBy("admission_id").orderBy(F.col("created_at").desc(), F.col("discharge_id").desc())
-        result = {}
         replaced_at = dt.datetime.now(dt.timezone.utc)
-
-        def combine(existing, updates):
-            candidates = updates if existing is None else existing.unionByName(updates).dropDuplicates(["discharge_id"])
-            ranked = candidates.withColumn("_r", F.row_number().over(newest))
-            current = ranked.filter(F.col("_r") == 1).drop("_r")
-            losers = ranked.filter(F.col("_r") > 1).drop("_r")
-            if existing is None:
-                result["changed"] = current.checkpoint()
-            else:
-                result["changed"] = current.join(existing.select("discharge_id"), "discharge_id", "left_anti").checkpoint()
-            history = losers.select(*DISCHARGE_COLUMNS, F.lit(replaced_at).alias("replaced_at"), BLOCK)
-            append_if_absent(self.spark, self.path("discharge_history"), history, ["discharge_id"], BLOCK)
-            return current
-
-        merge_partitions(self.spark, self.path("current_discharges"), incoming, BLOCK, combine)
-        return result.get("changed", incoming.limit(0))
-
-    def to_apply(self, admissions: DataFrame, discharges: DataFrame) -> DataFrame:
-        """The rows of a batch that merging it will add: new admissions, and discharges that become current."""
-
-        def stored(name: str, rows: DataFrame) -> DataFrame | None:
-            blocks = touched_blocks(rows.withColumn(BLOCK, id_block("admission_id", self.block_size)), BLOCK)
-            table = self.table(name)
-            return table.filter(in_blocks(BLOCK, blocks)) if table is not None else None
-
-        fresh = admissions.dropDuplicates(["admission_id"])
-        known = stored("admissions", fresh)
-        if known is not None:
-            fresh = fresh.join(known.select("admission_id"), "admission_id", "left_anti")
-        newest = Window.partitionBy("admission_id").orderBy(F.col("created_at").desc(), F.col("discharge_id").desc())
-        latest = discharges.filter(F.col("admission_id").isNotNull()).withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r")
-        current = stored("current_discharges", latest)
-        if current is not None:
-            as_new = current.select("admission_id", F.col("created_at").alias("known_at"), F.col("discharge_id").alias("known_id"))
-            older = (F.col("known_at") < F.col("created_at")) | ((F.col("known_at") == F.col("created_at")) & (F.col("known_id") < F.col("discharge_id")))
-            latest = latest.join(as_new, "admission_id", "left").filter(F.col("known_id").isNull() | older).drop("known_at", "known_id")
-        return fresh.unionByName(latest)
+        losers = ranked.filter((F.col("place") > 1) & ~F.col("discharge_id").eqNullSafe(F.col("current_id")))
+        history = losers.select(*DISCHARGE_COLUMNS, F.lit(replaced_at).alias("replaced_at"), BLOCK)
+        append_if_absent(self.spark, self.path("discharge_history"), history, ["discharge_id"], BLOCK)
+        current = became_current(ranked).select(*DISCHARGE_COLUMNS, BLOCK)
+        merge_partitions(self.spark, self.path("current_discharges"), current, BLOCK, replace_by(["admission_id"]))
 
     def current_discharges(self) -> DataFrame:
         table = self.table("current_discharges")
@@ -98,20 +101,23 @@ class StayLedger:
         table = self.table("admissions")
         return table.select(*ADMISSION_COLUMNS) if table is not None else self.spark.createDataFrame([], SCHEMAS["admissions"])
 
-    def refresh_stays(self, admission_ids: DataFrame) -> DataFrame:
-        """Recompute the current_stays rows of the given admission ids; returns the rows written."""
-        ids = admission_ids.select("admission_id").distinct()
-        admissions = self.admissions().join(ids, "admission_id", "left_semi")
-        discharges = self.current_discharges().join(ids, "admission_id", "left_semi")
-        rows = admissions.join(discharges.select("admission_id", "discharge_at", "outcome_code"), "admission_id", "left")
-        rows = rows.select(
-            "admission_id", "patient_id", "branch_id", "department_id", "admission_at", "discharge_at", "outcome_code",
-            id_block("admission_id", self.block_size).alias(BLOCK),
+    def refresh_stays(self, admission_ids: DataFrame) -> None:
+        """Recompute the current_stays rows of the given admission ids."""
+        ids = self.in_block(admission_ids.select("admission_id").distinct())
+        blocks = touched_blocks(ids, BLOCK)
+        admissions = stored_rows(self.spark, self.path("admissions"), BLOCK, blocks)
+        if admissions is None:
+            return
+        rows = admissions.join(ids.select("admission_id"), "admission_id", "left_semi")
+        discharges = stored_rows(self.spark, self.path("current_discharges"), BLOCK, blocks)
+        if discharges is None:
+            discharges = self.current_discharges()
+        rows = rows.join(discharges.select("admission_id", "discharge_at", "outcome_code"), "admission_id", "left").select(
+            "admission_id", "patient_id", "branch_id", "department_id", "admission_at", "discharge_at", "outcome_code", BLOCK
         )
+        merge_partitions(self.spark, self.path("current_stays"), rows.checkpoint(), BLOCK, replace_by(["admission_id"]))
 
-        def combine(existing, updates):
-            if existing is None:
-                return updates
-            return existing.join(updates.select("admission_id"), "admission_id", "left_anti").unionByName(updates)
 
-        return merge_partitions(self.spark, self.path("current_stays"), rows, BLOCK, combine)
+def became_current(ranked: DataFrame) -> DataFrame:
+    """The discharges of a batch that replace the stored one of their admission, or are its first."""
+    return ranked.filter((F.col("place") == 1) & ~F.col("stored"))

@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.operators.stays import DISCHARGE_COLUMNS
 from carepulse.plans.readmissions import readmission_pairs
 from carepulse.sources.tables import Tables
 from carepulse.streaming.feeds import feed_stream, run_until_drained
-from carepulse.streaming.ledger import StayLedger
+from carepulse.streaming.ledger import ADMISSION_COLUMNS, StayLedger, became_current
 from carepulse.streaming.tables import append_if_absent, id_block, merge_partitions, read_table
 
 
@@ -67,9 +68,12 @@ def run_stay_load(
     ledger = StayLedger(spark, root, block_size)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_date", F.coalesce("batch_date", F.to_date("created_at"))).checkpoint()
+        batch = batch.withColumn("batch_date", F.coalesce("batch_date", F.to_date("created_at")))
         admissions, discharges = _split(batch)
-        applied = ledger.to_apply(admissions, discharges).groupBy("batch_date").agg(F.count("*").alias("rows_applied"))
+        fresh = ledger.new_admissions(admissions.select(*ADMISSION_COLUMNS, "batch_date")).checkpoint()
+        ranked = ledger.rank_discharges(discharges.select(*DISCHARGE_COLUMNS, "batch_date")).checkpoint()
+        applied = fresh.select("batch_date").unionByName(became_current(ranked).select("batch_date"))
+        applied = applied.groupBy("batch_date").agg(F.count("*").alias("rows_applied"))
         read = batch.groupBy("batch_date").agg(F.count("*").alias("rows_read"))
         audit = read.join(applied, "batch_date", "left").select(
             F.lit(batch_id).cast("long").alias("micro_batch"), "batch_date", "rows_read",
@@ -77,8 +81,8 @@ def run_stay_load(
         )
         # written before the rows are merged: a batch that is repeated after a stop keeps its first count
         append_if_absent(spark, ledger.path("audit"), audit, ["micro_batch", "batch_date"], "batch_date")
-        ledger.add_admissions(admissions)
-        ledger.merge_discharges(discharges)
+        ledger.add_admissions(fresh)
+        ledger.merge_ranked(ranked)
         ledger.refresh_stays(batch.select("admission_id"))  # all of them: a repeated batch inserts nothing new
 
     stream = stay_events(spark, admissions_landing, discharges_landing, files_per_trigger)

@@ -4,6 +4,9 @@ A table is partitioned by a block column derived from its key, so a merge reads
 partitions its updates touch (dynamic partition overwrite). The merged partitions are first written
 beside the table, in ``<path>_pending``, and marked complete in ``<path>_state``. An overwrite that was
 stopped half-way is therefore finished by the next merge, before it reads the table.
+
+Rows that are only ever inserted are appended instead: nothing stored is read but its keys, nothing is
+written again, and a repeated batch skips the rows that a stopped append had already stored.
 """
 
 from __future__ import annotations
@@ -13,9 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carepulse.session import checkpoint_root
-
-
 #: How Spark reports a table that was never written, or whose first write was stopped.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 
 def _mark(spark: SparkSession, path: str, pending: bool) -> None:
-    spark.createDataFrame([(pending,)], "pending boolean").coalesce(1).write.mode("overwrite").parquet(f"{path}_state")
+    spark.range(1).select(F.lit(pending).alias("pending")).coalesce(1).write.mode("overwrite").parquet(f"{path}_state")
 
 
 def _overwrite(spark: SparkSession, path: str, block: str) -> None:
@@ -44,7 +44,7 @@ def _overwrite(spark: SparkSession, path: str, block: str) -> None:
 
 def finish_overwrite(spark: SparkSession, path: str, block: str) -> None:
     """Complete an overwrite that was stopped after its rows were pending."""
-    state = read_table(spark, f"{path}_state")
+    state = read_table(spark, f"{path}_state", "pending boolean")
     if state is not None and state.filter("pending").count():
         _overwrite(spark, path, block)
 
@@ -60,6 +60,13 @@ def in_blocks(block: str, blocks: list) -> Column:
     return listed | F.col(block).isNull() if None in blocks else listed
 
 
+def stored_rows(spark: SparkSession, path: str, block: str, blocks: list) -> DataFrame | None:
+    """The rows of some blocks of a table, once a stopped overwrite is finished; None when it was never written."""
+    finish_overwrite(spark, path, block)
+    table = read_table(spark, path)
+    return table.filter(in_blocks(block, blocks)) if table is not None else None
+
+
 def merge_partitions(
     spark: SparkSession,
     path: str,
@@ -67,7 +74,7 @@ def merge_partitions(
     block: str,
     combine,
     deletes: bool = False,
-) -> DataFrame:
+) -> None:
     """Rewrite the partitions of ``path`` that ``updates`` touch with ``combine(existing, updates)``.
 
     ``combine`` receives the existing rows of those partitions (or None) and returns the new rows of
@@ -75,21 +82,19 @@ def merge_partitions(
     ``active`` column: existing rows reach ``combine`` only when active, rows that ``combine`` leaves
     out are gone, and a touched partition left without rows keeps one inactive marker row (an overwrite
     cannot remove a partition), which readers skip by filtering on ``active``.
+
+    ``updates`` are read several times: checkpoint them first when they are costly to compute.
     """
-    checkpoint_root(spark)
-    finish_overwrite(spark, path, block)
-    updates = updates.checkpoint()
     blocks = touched_blocks(updates, block)
+    existing = stored_rows(spark, path, block, blocks)
     if not blocks:
-        return updates
-    existing = read_table(spark, path)
-    if existing is not None:
-        existing = existing.filter(in_blocks(block, blocks))
-        if deletes:
-            existing = existing.filter("active")
-    merged = combine(existing, updates).checkpoint()
+        return
+    if existing is not None and deletes:
+        existing = existing.filter("active")
+    merged = combine(existing, updates)
+    merged.write.mode("overwrite").parquet(f"{path}_pending")
     if deletes:
-        present = set(touched_blocks(merged, block))
+        present = set(touched_blocks(spark.read.schema(merged.schema).parquet(f"{path}_pending"), block))
         empty = [b for b in blocks if b not in present]
         if empty:
             markers = [
@@ -97,11 +102,18 @@ def merge_partitions(
                 for b in empty
             ]
             nullable = StructType([StructField(f.name, f.dataType, True) for f in merged.schema.fields])
-            merged = merged.unionByName(spark.createDataFrame(markers, nullable))
-    merged.write.mode("overwrite").parquet(f"{path}_pending")
+            spark.createDataFrame(markers, nullable).write.mode("append").parquet(f"{path}_pending")
     _mark(spark, path, True)
     _overwrite(spark, path, block)
-    return merged
+
+
+def replace_by(key: list[str]):
+    """A ``combine`` for :func:`merge_partitions`: updates replace the existing rows of the same key."""
+
+    def combine(existing, updates):
+        return updates if existing is None else existing.join(updates.select(*key), key, "left_anti").unionByName(updates)
+
+    return combine
 
 
 def id_block(column: str, size: int) -> Column:
@@ -109,16 +121,13 @@ def id_block(column: str, size: int) -> Column:
     return F.floor(F.col(column) / F.lit(size)).cast("long")
 
 
-def append_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[str], block: str) -> DataFrame:
-    """Insert rows whose key is not yet in the table; returns the rows actually inserted."""
-    inserted = {}
+def absent_rows(spark: SparkSession, path: str, rows: DataFrame, key: list[str], block: str) -> DataFrame:
+    """The rows whose key is not yet in the table, one per key."""
+    existing = stored_rows(spark, path, block, touched_blocks(rows, block))
+    fresh = rows.dropDuplicates(key)
+    return fresh if existing is None else fresh.join(existing.select(*key), key, "left_anti")
 
-    def combine(existing, updates):
-        fresh = updates.dropDuplicates(key)
-        if existing is not None:
-            fresh = fresh.join(existing.select(*key), key, "left_anti")
-        inserted["rows"] = fresh.checkpoint()
-        return inserted["rows"] if existing is None else existing.unionByName(inserted["rows"])
-
-    merge_partitions(spark, path, rows, block, combine)
-    return inserted.get("rows", rows.limit(0))
+
+def append_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[str], block: str) -> None:
+    """Insert rows whose key is not yet in the table; stored rows are neither moved nor written again."""
+    absent_rows(spark, path, rows, key, block).write.mode("append").partitionBy(block).parquet(path)

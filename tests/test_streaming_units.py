@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 
 import pytest
@@ -165,3 +166,22 @@ def test_batches_with_one_feed_alone(spark):
     assert run() == 0
     land(spark, d_land, "discharges", [dis(1, 1, T0 + dt.timedelta(days=3), T0)], dt.date(2026, 3, 4))
     assert run() == 1
+
+
+def files_of(table):
+    return {str(f) for f in pathlib.Path(table).rglob("*.parquet")}
+
+
+def test_stay_load_appends_admissions_beside_the_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="append-stream-")
+    a_land, d_land = f"{root}/landing/admissions", f"{root}/landing/discharges"
+    run = lambda: run_stay_load(spark, a_land, d_land, f"{root}/tables", f"{root}/ckpt").select("admission_id", F.dayofmonth("discharge_at"))
+    land(spark, d_land, "discharges", [dis(1, 1, T0 + dt.timedelta(days=2), T0)], dt.date(2026, 3, 1))
+    land(spark, a_land, "admissions", [adm(1, 7, T0)], dt.date(2026, 3, 1))
+    assert [tuple(r) for r in run().collect()] == [(1, 3)]
+    stored = files_of(f"{root}/tables/admissions")
+    land(spark, a_land, "admissions", [adm(1, 7, T0), adm(2, 7, T0)], dt.date(2026, 3, 2))
+    assert sorted(tuple(r) for r in run().collect()) == [(1, 3), (2, None)]
+    assert stored and stored <= files_of(f"{root}/tables/admissions")
+    audit = spark.read.parquet(f"{root}/tables/audit").orderBy("micro_batch").select("rows_read", "rows_applied")
+    assert [tuple(r) for r in audit.collect()] == [(2, 2), (2, 1)]
