@@ -185,3 +185,16 @@ def test_stay_load_appends_admissions_beside_the_stored_ones(spark):
     assert stored and stored <= files_of(f"{root}/tables/admissions")
     audit = spark.read.parquet(f"{root}/tables/audit").orderBy("micro_batch").select("rows_read", "rows_applied")
     assert [tuple(r) for r in audit.collect()] == [(2, 2), (2, 1)]
+
+
+def test_discharges_sent_again_rewrite_nothing(spark):
+    root = tempfile.mkdtemp(prefix="again-stream-")
+    landing = f"{root}/landing"
+    run = lambda: [r.discharge_id for r in run_discharge_corrections(spark, landing, f"{root}/tables", f"{root}/ckpt").collect()]
+    rows = [dis(1, 5, T0, T0), dis(2, 5, T0, T0 + dt.timedelta(days=1))]
+    land(spark, landing, "discharges", rows, dt.date(2026, 3, 1))
+    assert run() == [2]
+    stored = files_of(f"{root}/tables")
+    land(spark, landing, "discharges", rows, dt.date(2026, 3, 2))
+    assert run() == [2]
+    assert stored and stored <= files_of(f"{root}/tables")
