@@ -123,22 +123,22 @@ def run_readmission_detection(
         admissions, discharges = _split(batch)
         ledger.add_admissions(admissions)
         ledger.merge_discharges(discharges)
-        known = ledger.admissions()
-        current = ledger.current_discharges()
-        stays = known.select("admission_id", "patient_id").join(current.select("admission_id", "discharge_at"), "admission_id")
+        known = ledger.admissions().select("admission_id", "patient_id", "admission_at")
+        brought = batch.select("admission_id").distinct().withColumn("brought", F.lit(True))  # all: a repeated batch inserts nothing new
         arrivals = admissions.groupBy("patient_id").agg(F.min("admission_at").alias("first_new"))
-        near = (
-            stays.join(arrivals, "patient_id")
-            .filter(F.col("discharge_at") >= F.col("first_new") - F.make_dt_interval(F.lit(horizon_days)))
-            .select("admission_id")
+        near = F.col("discharge_at") >= F.col("first_new") - F.make_dt_interval(F.lit(horizon_days))
+        affected = (
+            known.select("admission_id", "patient_id")
+            .join(ledger.current_discharges().select("admission_id", "discharge_at"), "admission_id")
+            .join(brought, "admission_id", "left")
+            .join(arrivals, "patient_id", "left")
+            .filter(F.col("brought") | near)
+            .select("admission_id", "patient_id", "discharge_at")
+            .checkpoint()
         )
-        own = batch.select("admission_id")  # all of them: a repeated batch inserts nothing new
-        affected = stays.join(own.unionByName(near).distinct(), "admission_id", "left_semi").checkpoint()
-        patients = affected.select("patient_id").distinct()
-        their_admissions = known.join(patients, "patient_id", "left_semi")
-        their_discharges = current.join(affected.select("admission_id"), "admission_id", "left_semi")
+        their_admissions = known.join(affected.select("patient_id").distinct(), "patient_id", "left_semi")
         fresh = (
-            readmission_pairs(Tables(spark, frames={"admissions": their_admissions, "discharges": their_discharges}), stays=affected)
+            readmission_pairs(Tables(spark, frames={"admissions": their_admissions}), stays=affected)
             .withColumn(PAIR_BLOCK, id_block("patient_id", patient_block_size))
             .withColumn("active", F.lit(True))
             .checkpoint()

@@ -198,3 +198,16 @@ def test_discharges_sent_again_rewrite_nothing(spark):
     land(spark, landing, "discharges", rows, dt.date(2026, 3, 2))
     assert run() == [2]
     assert stored and stored <= files_of(f"{root}/tables")
+
+
+def test_readmission_detection_appends_admissions_beside_the_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="append-pairs-")
+    a_land, d_land = f"{root}/landing/admissions", f"{root}/landing/discharges"
+    run = lambda: [tuple(r) for r in run_readmission_detection(spark, a_land, d_land, f"{root}/tables", f"{root}/ckpt").collect()]
+    land(spark, d_land, "discharges", [dis(1, 1, T0 + dt.timedelta(days=3), T0)], dt.date(2026, 3, 1))
+    land(spark, a_land, "admissions", [adm(1, 7, T0)], dt.date(2026, 3, 1))
+    assert run() == []
+    stored = files_of(f"{root}/tables/admissions") | files_of(f"{root}/tables/current_discharges")
+    land(spark, a_land, "admissions", [adm(2, 7, T0 + dt.timedelta(days=10))], dt.date(2026, 3, 11))
+    assert run() == [(1, 2, 7, 7)]
+    assert stored <= files_of(f"{root}/tables/admissions") | files_of(f"{root}/tables/current_discharges")
