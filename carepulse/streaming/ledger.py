@@ -1,7 +1,9 @@
 """Current-state tables kept by micro-batches: admissions seen, current discharges, current stays.
 
 Every table is keyed by admission_id and partitioned in blocks of consecutive admission ids, so a daily
-batch (mostly recent admissions) rewrites few partitions. Merges are idempotent and order-free: the
+batch (mostly recent admissions) rewrites few partitions. Current discharges are divided further, by the
+month in which their admission's first discharge was recorded: corrections mostly follow within weeks, so
+they rewrite recent months and leave the rest of a block alone. Merges are idempotent and order-free: the
 current discharge of an admission is the row with the latest created_at, ties by the larger
 discharge_id, whichever order the rows arrive in.
 """
@@ -19,15 +21,20 @@ from carepulse.sources.schemas import SCHEMAS
 from carepulse.streaming.tables import (
     absent_rows,
     append_if_absent,
+    finish_overwrite,
     id_block,
+    in_blocks,
     merge_partitions,
     read_table,
     replace_by,
     stored_rows,
+    to_stored_rows,
     touched_blocks,
 )
 
 BLOCK = "id_block"
+#: Where a current discharge is stored: ``<id_block>_<month>``, or only ``<id_block>`` in tables from before months were kept.
+STORED_IN = "stored_in"
 ADMISSION_COLUMNS = tuple(SCHEMAS["admissions"].fieldNames())
 
 
@@ -58,22 +65,34 @@ class StayLedger:
         keyed = self.in_block(rows.select(*ADMISSION_COLUMNS))
         append_if_absent(self.spark, self.path("admissions"), keyed, ["admission_id"], BLOCK)
 
+    def stored_discharges(self, blocks: list) -> DataFrame | None:
+        """The current discharges of some blocks of admissions, with the partition they are stored in."""
+        finish_overwrite(self.spark, self.path("current_discharges"), BLOCK)
+        table = self.table("current_discharges")
+        if table is None:
+            return None
+        table = table.withColumn(STORED_IN, F.col(BLOCK).cast("string"))
+        return table.withColumn(BLOCK, F.substring_index(STORED_IN, "_", 1).cast("long")).filter(in_blocks(BLOCK, blocks))
+
     def rank_discharges(self, rows: DataFrame) -> DataFrame:
         """The discharges of a batch beside the stored ones of the same admissions, newest first.
 
         ``place`` 1 is the current discharge of its admission, whose id is ``current_id``; ``stored`` tells
-        stored rows from those of the batch.
+        stored rows from those of the batch, and ``stored_in`` is the partition of the admission's stored row, if any.
         """
         incoming = self.in_block(rows.filter(F.col("admission_id").isNotNull())).withColumn("stored", F.lit(False))
-        candidates = incoming
-        existing = stored_rows(self.spark, self.path("current_discharges"), BLOCK, touched_blocks(incoming, BLOCK))
+        candidates = incoming.withColumn(STORED_IN, F.lit(None).cast("string"))
+        existing = self.stored_discharges(touched_blocks(incoming, BLOCK))
         if existing is not None:
-            rivals = existing.join(incoming.select("admission_id"), "admission_id", "left_semi").withColumn("stored", F.lit(True))
-            candidates = incoming.unionByName(rivals, allowMissingColumns=True)
-        newest = Window.partitionBy("admission_id").orderBy(
-            F.col("created_at").desc(), F.col("discharge_id").desc(), F.col("stored").desc()
-        )
-        return candidates.select("*", F.row_number().over(newest).alias("place"), F.first("discharge_id").over(newest).alias("current_id"))
+            # most admissions of a batch have no stored discharge: whole rows are fetched only for those that do
+            held = existing.select("admission_id").join(incoming.select("admission_id"), "admission_id", "left_semi").checkpoint()
+            rivals = existing.join(to_stored_rows(held), "admission_id", "left_semi").withColumn("stored", F.lit(True))
+            candidates = candidates.unionByName(rivals, allowMissingColumns=True)
+        admission = Window.partitionBy("admission_id")
+        newest = admission.orderBy(F.col("created_at").desc(), F.col("discharge_id").desc(), F.col("stored").desc())
+        ranked = candidates.withColumn("place", F.row_number().over(newest))
+        ranked = ranked.withColumn("current_id", F.first("discharge_id").over(newest))
+        return ranked.withColumn(STORED_IN, F.max(STORED_IN).over(admission))
 
     def merge_discharges(self, rows: DataFrame) -> None:
         """Merge discharge rows, corrections included, into the current discharges."""
@@ -84,14 +103,19 @@ class StayLedger:
 
         Rows that lose (an older stored row replaced by a newer one, or an incoming row older than the
         stored one) go to ``discharge_history`` with the time they were replaced, before they leave the
-        current table.
+        current table. The first discharge of an admission is appended, so only partitions in which a stored
+        row is replaced are written again.
         """
         replaced_at = dt.datetime.now(dt.timezone.utc)
         losers = ranked.filter((F.col("place") > 1) & ~F.col("discharge_id").eqNullSafe(F.col("current_id")))
         history = losers.select(*DISCHARGE_COLUMNS, F.lit(replaced_at).alias("replaced_at"), BLOCK)
         append_if_absent(self.spark, self.path("discharge_history"), history, ["discharge_id"], BLOCK)
-        current = became_current(ranked).select(*DISCHARGE_COLUMNS, BLOCK)
-        merge_partitions(self.spark, self.path("current_discharges"), current, BLOCK, replace_by(["admission_id"]))
+        path, current = self.path("current_discharges"), became_current(ranked)
+        month = F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit("undated"))
+        first = current.filter(F.col(STORED_IN).isNull()).select(*DISCHARGE_COLUMNS, F.concat_ws("_", BLOCK, month).alias(BLOCK))
+        first.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(path)
+        replacing = current.filter(F.col(STORED_IN).isNotNull()).select(*DISCHARGE_COLUMNS, F.col(STORED_IN).alias(BLOCK))
+        merge_partitions(self.spark, path, replacing, BLOCK, replace_by(["admission_id"]))
 
     def current_discharges(self) -> DataFrame:
         table = self.table("current_discharges")
@@ -109,7 +133,7 @@ class StayLedger:
         if admissions is None:
             return
         rows = admissions.join(ids.select("admission_id"), "admission_id", "left_semi")
-        discharges = stored_rows(self.spark, self.path("current_discharges"), BLOCK, blocks)
+        discharges = self.stored_discharges(blocks)
         if discharges is None:
             discharges = self.current_discharges()
         rows = rows.join(discharges.select("admission_id", "discharge_at", "outcome_code"), "admission_id", "left").select(

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: How Spark reports a table that was never written, or whose first write was stopped.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+#: Up to so many keys are sent to every task that reads stored rows; beyond that, the stored rows are shuffled to meet them.
+FEW_KEYS = 1_000_000
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -67,6 +69,11 @@ def stored_rows(spark: SparkSession, path: str, block: str, blocks: list) -> Dat
     return table.filter(in_blocks(block, blocks)) if table is not None else None
 
 
+def to_stored_rows(keys: DataFrame) -> DataFrame:
+    """``keys`` for a join with stored rows, broadcast when they are few: then no stored row is shuffled."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def merge_partitions(
     spark: SparkSession,
     path: str,
@@ -111,7 +118,9 @@ def replace_by(key: list[str]):
     """A ``combine`` for :func:`merge_partitions`: updates replace the existing rows of the same key."""
 
     def combine(existing, updates):
-        return updates if existing is None else existing.join(updates.select(*key), key, "left_anti").unionByName(updates)
+        if existing is None:
+            return updates
+        return existing.join(to_stored_rows(updates.select(*key)), key, "left_anti").unionByName(updates)
 
     return combine
 

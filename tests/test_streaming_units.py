@@ -200,6 +200,47 @@ def test_discharges_sent_again_rewrite_nothing(spark):
     assert stored and stored <= files_of(f"{root}/tables")
 
 
+def test_corrections_rewrite_only_the_month_of_the_discharge_they_replace(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="month-stream-")
+    landing, table = f"{root}/landing", f"{root}/tables/current_discharges"
+    later = T0 + dt.timedelta(days=40)
+
+    def run():
+        rows = run_discharge_corrections(spark, landing, f"{root}/tables", f"{root}/ckpt").select("admission_id", "discharge_id")
+        return sorted(tuple(r) for r in rows.collect())
+
+    land(spark, landing, "discharges", [dis(1, 5, T0, T0)], dt.date(2026, 3, 1))
+    assert run() == [(5, 1)]
+    stored = files_of(table)
+    land(spark, landing, "discharges", [dis(2, 6, later, later), dis(3, 7, later, None)], dt.date(2026, 4, 10))
+    assert run() == [(5, 1), (6, 2), (7, 3)]
+    assert stored and stored <= files_of(table)
+    # a correction and a first discharge, stopped between the two writes
+    land(spark, landing, "discharges", [dis(4, 6, later, later + dt.timedelta(days=30)), dis(5, 8, later, later)], dt.date(2026, 5, 10))
+    written = tables._overwrite
+
+    def stopping(*args):
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(tables, "_overwrite", stopping)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(tables, "_overwrite", written)
+    assert run() == [(5, 1), (6, 4), (7, 3), (8, 5)]
+    assert stored <= files_of(table)
+    assert [r.discharge_id for r in spark.read.parquet(f"{root}/tables/discharge_history").collect()] == [2]
+
+
+def test_discharges_stored_by_block_alone_are_still_corrected(spark):
+    root = tempfile.mkdtemp(prefix="block-stream-")
+    rows = [tuple(dis(i, i, T0, T0).get(f) for f in SCHEMAS["discharges"].fieldNames()) for i in (1, 2)]
+    spark.createDataFrame(rows, SCHEMAS["discharges"]).write.parquet(f"{root}/tables/current_discharges/id_block=0")
+    for i, (admission, expected) in enumerate([(1, [(1, 10), (2, 2)]), (3, [(1, 10), (2, 2), (3, 11)]), (2, [(1, 10), (2, 12), (3, 11)])]):
+        land(spark, f"{root}/landing", "discharges", [dis(10 + i, admission, T0, T0 + dt.timedelta(days=1))], dt.date(2026, 3, 2 + i))
+        current = run_discharge_corrections(spark, f"{root}/landing", f"{root}/tables", f"{root}/ckpt")
+        assert sorted((r.admission_id, r.discharge_id) for r in current.collect()) == expected
+
+
 def test_readmission_detection_appends_admissions_beside_the_stored_ones(spark):
     root = tempfile.mkdtemp(prefix="append-pairs-")
     a_land, d_land = f"{root}/landing/admissions", f"{root}/landing/discharges"
