@@ -21,6 +21,7 @@ from carepulse.sources.schemas import SCHEMAS
 from carepulse.streaming.tables import (
     absent_rows,
     append_if_absent,
+    append_rows,
     finish_overwrite,
     id_block,
     in_blocks,
@@ -113,7 +114,7 @@ class StayLedger:
         path, current = self.path("current_discharges"), became_current(ranked)
         month = F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit("undated"))
         first = current.filter(F.col(STORED_IN).isNull()).select(*DISCHARGE_COLUMNS, F.concat_ws("_", BLOCK, month).alias(BLOCK))
-        first.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(path)
+        append_rows(self.spark, path, first.repartition(BLOCK), BLOCK)
         replacing = current.filter(F.col(STORED_IN).isNotNull()).select(*DISCHARGE_COLUMNS, F.col(STORED_IN).alias(BLOCK))
         merge_partitions(self.spark, path, replacing, BLOCK, replace_by(["admission_id"]))
 

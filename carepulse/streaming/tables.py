@@ -37,8 +37,14 @@ def _mark(spark: SparkSession, path: str, pending: bool) -> None:
     spark.range(1).select(F.lit(pending).alias("pending")).coalesce(1).write.mode("overwrite").parquet(f"{path}_state")
 
 
-def _overwrite(spark: SparkSession, path: str, block: str) -> None:
-    """Replace the partitions of ``path`` that the pending rows cover, and mark them as done."""
+def _overwrite(spark: SparkSession, path: str, block: str, added: DataFrame | None = None) -> None:
+    """Replace the partitions of ``path`` that the pending rows cover, and mark them as done; or only add the rows ``added``.
+
+    Every write to a table is made here, so that a stop at any of them can be tried.
+    """
+    if added is not None:
+        added.write.mode("append").partitionBy(block).parquet(path)
+        return
     pending = spark.read.parquet(f"{path}_pending")
     pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(block).parquet(path)
     _mark(spark, path, False)
@@ -137,6 +143,11 @@ def absent_rows(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
     return fresh if existing is None else fresh.join(existing.select(*key), key, "left_anti")
 
 
+def append_rows(spark: SparkSession, path: str, rows: DataFrame, block: str) -> None:
+    """Insert rows that are known to be absent from the table."""
+    _overwrite(spark, path, block, rows)
+
+
 def append_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[str], block: str) -> None:
     """Insert rows whose key is not yet in the table; stored rows are neither moved nor written again."""
-    absent_rows(spark, path, rows, key, block).write.mode("append").partitionBy(block).parquet(path)
+    append_rows(spark, path, absent_rows(spark, path, rows, key, block), block)

@@ -215,12 +215,14 @@ def test_corrections_rewrite_only_the_month_of_the_discharge_they_replace(spark,
     land(spark, landing, "discharges", [dis(2, 6, later, later), dis(3, 7, later, None)], dt.date(2026, 4, 10))
     assert run() == [(5, 1), (6, 2), (7, 3)]
     assert stored and stored <= files_of(table)
-    # a correction and a first discharge, stopped between the two writes
+    # a correction and a first discharge, stopped when the replaced row is in the history and the first discharge is stored
     land(spark, landing, "discharges", [dis(4, 6, later, later + dt.timedelta(days=30)), dis(5, 8, later, later)], dt.date(2026, 5, 10))
-    written = tables._overwrite
+    written, steps = tables._overwrite, iter(range(1, 100))
 
     def stopping(*args):
-        raise OSError("stopped for the test")
+        if next(steps) == 3:
+            raise OSError("stopped for the test")
+        written(*args)
 
     monkeypatch.setattr(tables, "_overwrite", stopping)
     with pytest.raises(StreamingQueryException):
